@@ -79,6 +79,26 @@ EVENT = T.StructType(
     ]
 )
 
+# Every field an archive event line carries: the event fields above plus the
+# visibility flag and the action, push and comment parts of the payload.  The
+# raw events table keeps all of them.
+ARCHIVE_PAYLOAD = T.StructType(
+    PAYLOAD.fields
+    + [
+        T.StructField("action", _S),
+        T.StructField("push_id", _L),
+        T.StructField("size", _L),
+        T.StructField(
+            "comment", T.StructType([T.StructField("id", _L), T.StructField("body", _S)])
+        ),
+    ]
+)
+
+ARCHIVE_EVENT = T.StructType(
+    [f if f.name != "payload" else T.StructField("payload", ARCHIVE_PAYLOAD) for f in EVENT.fields]
+    + [T.StructField("public", T.BooleanType())]
+)
+
 # Top-level raw columns, in table order, as stored with the archive file name.
 RAW_COLUMNS = ["id", "type", "created_at", "actor", "repo", "org", "payload", "source_file"]
 
