@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from issuesift.functions.hours import (
     ARCHIVE_NAME,
-    archive_hour_start,
     archive_name,
     as_hour,
     hour_range,
@@ -59,22 +58,6 @@ def check_hours(lines: DataFrame, start, end, skip_missing: bool) -> tuple[list[
     return names, missing
 
 
-def archive_hour_column() -> F.Column:
-    """Partition value of a file's hour, `yyyy-MM-dd-HH`, sortable as text."""
-    return F.date_format(archive_hour_start("source_file"), "yyyy-MM-dd-HH")
-
-
-def write_hours(events: DataFrame, path: str) -> None:
-    """Write events partitioned by archive hour, replacing only the hours present."""
-    (
-        events.withColumn("archive_hour", archive_hour_column())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("archive_hour")
-        .parquet(path)
-    )
-
-
 def load_archive_hours(
     lines: DataFrame,
     events_path: str,
@@ -98,11 +81,11 @@ def load_archive_hours(
         events = classified.filter(F.col("kind") == "event").select(
             "event.*", "source_file", "line_no"
         )
-        write_hours(events, events_path)
+        ar.write_hours(events, events_path)
         bad = classified.filter(F.col("kind") == "malformed").select(
             "source_file", "line_no", "line"
         )
-        write_hours(bad, quarantine_path)
+        ar.write_hours(bad, quarantine_path)
     finally:
         classified.unpersist()
     return missing
