@@ -50,7 +50,8 @@ def present_files(lines: DataFrame, names: Sequence[str]) -> set[str]:
 def check_hours(lines: DataFrame, start, end, skip_missing: bool) -> tuple[list[str], list[str]]:
     """Archive names of the range, and those missing; fails on a gap unless skipping."""
     names = [archive_name(h) for h in hour_range(start, end)]
-    missing = [n for n in names if n not in present_files(lines, names)]
+    present = present_files(lines, names)
+    missing = [n for n in names if n not in present]
     if missing and not skip_missing:
         raise MissingHoursError(missing)
     if missing:

@@ -288,7 +288,7 @@ def random_forest_predictions(docs: DataFrame) -> DataFrame:
     train = docs.filter(~F.col("is_test"))
     terms = ft.vocabulary_terms(ft.sorted_terms(train, FOREST_MIN_DF, FOREST_MAX_TERMS))
     vectorizer = ft.count_vectorizer(terms)
-    vectors = vectorizer.transform(train.select("label_code", "tokens")).cache()
+    vectors = forest.spread(vectorizer.transform(train.select("label_code", "tokens"))).cache()
     try:
         model = forest.fit_random_forest(vectors)
     finally:
@@ -455,7 +455,7 @@ def label_new_issues_random_forest(spark: SparkSession, tables_dir: str) -> Data
     train = _all_documents(spark, tables_dir)
     terms = ft.vocabulary_terms(ft.sorted_terms(train, FOREST_MIN_DF, FOREST_MAX_TERMS))
     vectorizer = ft.count_vectorizer(terms)
-    vectors = vectorizer.transform(train.select("label_code", "tokens")).cache()
+    vectors = forest.spread(vectorizer.transform(train.select("label_code", "tokens"))).cache()
     try:
         model = forest.fit_random_forest(vectors)
     finally:
