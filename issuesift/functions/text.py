@@ -16,6 +16,11 @@ TRAINING_TEXT = ("issues", "title", "body")
 ISSUE_TEXT = ("title", "body")
 
 
+def fill_missing_text(df, cols: Sequence[str] = TRAINING_TEXT):
+    """Replace nulls in the text columns with empty strings."""
+    return df.na.fill("", subset=list(cols))
+
+
 def assemble_text(cols: Sequence[str] = TRAINING_TEXT) -> Column:
     """Join the columns with single spaces, nulls as empty strings.
 

@@ -41,6 +41,11 @@ CLEAN_PATHS: tuple[tuple[str, str], ...] = (
 TIME_COLUMNS = ("Event_CreatedAt", "Issue_CreatedAt", "Issue_UpdatedAt")
 
 
+def drop_sparse_columns(raw: DataFrame, cols=("org",)) -> DataFrame:
+    """Drop columns judged too sparse to keep, `org` by default."""
+    return raw.drop(*cols)
+
+
 def flatten_events(raw: DataFrame) -> DataFrame:
     """Select and rename the twenty clean paths; the row count is unchanged."""
     return raw.select(*[F.col(path).alias(name) for name, path in CLEAN_PATHS])
