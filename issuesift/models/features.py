@@ -64,15 +64,26 @@ def prepare_documents(
     )
 
 
+def explode_terms(docs: DataFrame, tokens: Column, *keep) -> DataFrame:
+    """One row per token occurrence, with `keep` columns, as `term`.
+
+    `explode_outer` plus a null filter, rather than `explode`: for `explode`
+    the optimizer adds a `size(tokens) > 0` filter below the projection, which
+    would run the tokenizer a second time on every document.
+    """
+    rows = docs.select(*keep, F.explode_outer(tokens).alias("term"))
+    return rows.filter(F.col("term").isNotNull())
+
+
 def term_counts(docs: DataFrame, id_col: str = "row_id", keep: Sequence[str] = ()) -> DataFrame:
     """Long form (id, *keep, term, n): occurrences of each term per document."""
-    exploded = docs.select(id_col, *keep, F.explode("tokens").alias("term"))
+    exploded = explode_terms(docs, F.col("tokens"), id_col, *keep)
     return exploded.groupBy(id_col, *keep, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
     """(term, doc_count): the number of documents holding each term."""
-    terms = docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    terms = explode_terms(docs, F.array_distinct("tokens"))
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from issuesift.functions.keywords import DEFAULT_RULES, classify_label, label_code
 from issuesift.functions.values import decimal_long, iso_instant
+from issuesift.schema import TRAINING
 
 
 def explode_label_elements(raw: DataFrame, *keep) -> DataFrame:
@@ -56,12 +57,11 @@ def label_name_classes(raw: DataFrame, rules: Sequence = DEFAULT_RULES) -> DataF
     return with_class.withColumn("label_code", label_code("label"))
 
 
-def training_rows(raw: DataFrame, rules: Sequence = DEFAULT_RULES) -> DataFrame:
-    """The labelled training table: classified label rows of issue events.
+def label_rows(raw: DataFrame, rules: Sequence = DEFAULT_RULES) -> DataFrame:
+    """Every label element of every issue event with its class (null if none).
 
-    Unclassified and null label names are dropped.  Times are typed as UTC
-    instants, the class is stored by name, and `(Event_ID, label_pos)` keys
-    each row.
+    Carries the training columns, typed as in the clean events, and the row
+    key `(Event_ID, label_pos)`.
     """
     rows = explode_label_elements(
         raw,
@@ -75,21 +75,33 @@ def training_rows(raw: DataFrame, rules: Sequence = DEFAULT_RULES) -> DataFrame:
         F.col("type").alias("Event_Type"),
         decimal_long("id").alias("Event_ID"),
     )
-    labelled = rows.select(
-        "Actor_Login",
-        "body",
-        "Issue_CreatedAt",
-        "Issue_ID",
-        "Issue_State",
-        "title",
-        "Issue_UpdatedAt",
-        "Event_Type",
-        F.col("label_elem.name").alias("issues"),
-        classify_label(F.col("label_elem.name"), rules).alias("label"),
-        "Event_ID",
-        F.col("label_pos").cast("int").alias("label_pos"),
-    )
-    return labelled.filter(F.col("label").isNotNull())
+    return rows.withColumns(
+        {
+            "issues": F.col("label_elem.name"),
+            "label": classify_label(F.col("label_elem.name"), rules),
+            "label_pos": F.col("label_pos").cast("int"),
+        }
+    ).drop("label_elem")
+
+
+def keep_categorized(rows: DataFrame) -> DataFrame:
+    """Label rows the keyword rules gave a class."""
+    return rows.filter(F.col("label").isNotNull())
+
+
+def training_set(rows: DataFrame) -> DataFrame:
+    """The training columns, class stored by name, then the row key."""
+    return rows.select(*[f.name for f in TRAINING.fields])
+
+
+def training_rows(raw: DataFrame, rules: Sequence = DEFAULT_RULES) -> DataFrame:
+    """The labelled training table: classified label rows of issue events.
+
+    Unclassified and null label names are dropped.  Times are typed as UTC
+    instants, the class is stored by name, and `(Event_ID, label_pos)` keys
+    each row.
+    """
+    return training_set(keep_categorized(label_rows(raw, rules)))
 
 
 def encode_labels(training: DataFrame) -> DataFrame:
