@@ -1,7 +1,7 @@
 """Approximate jobs: distinct actors and issues, and the heaviest repositories.
 
 Their answers are estimates within stated error bounds, so they carry no
-reference SQL; the tests compare them with exact counts instead.
+SQL statement; the tests compare them with exact counts instead.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Jobs over the parsed events: clean table, quarantine, profiles, label rows.
 
-Each job reads `repo_events` from a tables folder.  Reference statements in
+Each job reads `repo_events` from a tables folder.  SQL statements in
 DuckDB SQL sit beside the jobs they describe.
 """
 

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the jobs (DuckDB dialect).
+"""SQL fragments shared by the SQL statements of the jobs (DuckDB dialect).
 
 These restate in plain SQL the typing and keyword rules the jobs apply with
 Spark functions, so the statements can be read on their own.

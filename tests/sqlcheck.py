@@ -1,4 +1,4 @@
-"""Compare a Spark job with its reference SQL statement run in DuckDB."""
+"""Compare a Spark job with its SQL statement run in DuckDB."""
 
 from __future__ import annotations
 

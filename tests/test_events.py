@@ -1,4 +1,4 @@
-"""Event jobs against their reference SQL on the stored tables."""
+"""Event jobs against their SQL statements on the stored tables."""
 
 from __future__ import annotations
 

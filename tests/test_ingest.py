@@ -1,4 +1,4 @@
-"""Archive ingest jobs against their reference SQL, plus file-level behaviour."""
+"""Archive ingest jobs against their SQL statements, plus file-level behaviour."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Activity reports against their reference SQL, and the one-pass suite."""
+"""Activity reports against their SQL statements, and the one-pass suite."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Training-export jobs against their reference SQL, plus model properties."""
+"""Training-export jobs against their SQL statements, plus model properties."""
 
 from __future__ import annotations
 
