@@ -22,7 +22,7 @@ from issuesift.functions.hours import (
     hour_range,
 )
 from issuesift.schema import ARCHIVE_EVENT
-from issuesift.session import work_path
+from issuesift.session import spread_to_cores, work_path
 from issuesift.plans.sqlparts import iso_instant_sql
 from issuesift.sources import archives as ar
 from issuesift.sources.tables import read_archive_lines, read_repo_events
@@ -76,7 +76,7 @@ def load_archive_hours(
     the names of missing hours (empty when none).
     """
     names, missing = check_hours(lines, start, end, skip_missing)
-    selected = ar.select_files(lines, names)
+    selected = spread_to_cores(ar.select_files(lines, names), "source_file")
     classified = ar.classify_lines(selected, ARCHIVE_EVENT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         events = classified.filter(F.col("kind") == "event").select(

@@ -22,7 +22,7 @@ from issuesift.models import forest
 from issuesift.models import naive_bayes as nb
 from issuesift.models import svm
 from issuesift.plans.sqlparts import lower_sql
-from issuesift.session import work_path
+from issuesift.session import spread_to_cores, work_path
 from issuesift.sources.tables import read_new_issues, read_training_export
 from issuesift.sources.training import export_times_to_timestamps
 
@@ -129,7 +129,8 @@ FROM (SELECT {_text_sql(TRAINING_TEXT)} AS text FROM training_export)
 
 
 def _all_documents(spark: SparkSession, tables_dir: str, text_cols=TRAINING_TEXT) -> DataFrame:
-    return ft.prepare_documents(read_training_set(spark, tables_dir), text_cols, split_key=None)
+    rows = spread_to_cores(read_training_set(spark, tables_dir))
+    return ft.prepare_documents(rows, text_cols, split_key=None)
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ FROM (SELECT term, count(*) AS doc_count FROM ({_DOC_TERMS_SQL}) GROUP BY term
 
 
 def _new_issue_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    issues = read_new_issues(spark, tables_dir)
+    issues = spread_to_cores(read_new_issues(spark, tables_dir))
     return issues.select("issue_id", tokenize(assemble_text(ISSUE_TEXT)).alias("tokens"))
 
 
@@ -255,7 +256,7 @@ def prepared_documents(
 
     The stored copy gives every model the same rows and stable row ids.
     """
-    rows = read_training_set(spark, tables_dir)
+    rows = spread_to_cores(read_training_set(spark, tables_dir))
     key = issue_key() if by_issue else row_key()
     docs = ft.prepare_documents(rows, text_cols, key, SEED, TEST_SHARE)
     name = "documents_" + "_".join(text_cols) + ("_by_issue" if by_issue else "_by_row")
@@ -288,7 +289,7 @@ def random_forest_predictions(docs: DataFrame) -> DataFrame:
     train = docs.filter(~F.col("is_test"))
     terms = ft.vocabulary_terms(ft.sorted_terms(train, FOREST_MIN_DF, FOREST_MAX_TERMS))
     vectorizer = ft.count_vectorizer(terms)
-    vectors = forest.spread(vectorizer.transform(train.select("label_code", "tokens"))).cache()
+    vectors = spread_to_cores(vectorizer.transform(train.select("label_code", "tokens"))).cache()
     try:
         model = forest.fit_random_forest(vectors)
     finally:
@@ -455,7 +456,7 @@ def label_new_issues_random_forest(spark: SparkSession, tables_dir: str) -> Data
     train = _all_documents(spark, tables_dir)
     terms = ft.vocabulary_terms(ft.sorted_terms(train, FOREST_MIN_DF, FOREST_MAX_TERMS))
     vectorizer = ft.count_vectorizer(terms)
-    vectors = forest.spread(vectorizer.transform(train.select("label_code", "tokens"))).cache()
+    vectors = spread_to_cores(vectorizer.transform(train.select("label_code", "tokens"))).cache()
     try:
         model = forest.fit_random_forest(vectors)
     finally:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,3 +68,30 @@ def work_path(spark: SparkSession, job: str, source: str | None = None) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def spread_to_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Repartition to one partition per core when the input has fewer.
+
+    For CPU-heavy per-row work (JSON validation, tokenizing, tree statistics)
+    on an input stored as a few files.  With `keys`, rows of one key stay in
+    one partition (for example one archive file, so each hour is written as
+    one file).  Inputs that already span the cluster are returned unchanged,
+    so large jobs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def rows_per_partition(df: DataFrame, rows: int, target: int) -> DataFrame:
+    """Coalesce a counted input to about `target` rows per partition.
+
+    Iterative fits that pass over small data many times spend more on task
+    overhead than on work when the data is spread thin.
+    """
+    wanted = max(1, -(-rows // target))
+    if df.rdd.getNumPartitions() <= wanted:
+        return df
+    return df.coalesce(wanted)
