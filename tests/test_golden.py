@@ -132,6 +132,7 @@ def test_reports(spark, raw):
 
 
 def test_tie_across_rank_ten(spark):
+    # Made-up logins: twelve tied at two events each behind one leader.
     rows = [(f"a{i:02d}",) for i in range(12) for _ in range(2)] + [("z",)] * 3
     df = spark.createDataFrame(rows, "Actor_Login string")
     got = [tuple(r) for r in rp.top_actors(df).collect()]

@@ -39,6 +39,7 @@ def test_tokenizer_example(spark):
 
 
 def test_naive_bayes_small_case(spark):
+    # Made-up four-document corpus with hand-computed probabilities.
     train = spark.createDataFrame(
         [("crash crash save", "bug"), ("crash load", "bug"), ("add export", "feature"), ("how save", "question")],
         "text string, label string",
