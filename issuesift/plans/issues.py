@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuesift.functions.keywords import DEFAULT_RULES, classify_label
+from issuesift.functions.keywords import DEFAULT_RULES, classify_label, code_to_label
+from issuesift.functions.text import ISSUE_TEXT, assemble_text, tokenize
 from issuesift.functions.values import iso_instant
-from issuesift.plans.sqlparts import classify_sql, iso_instant_sql
-from issuesift.sources.tables import read_repo_events
+from issuesift.models import features as ft
+from issuesift.models import naive_bayes as nb
+from issuesift.models.evaluation import confusion_matrix
+from issuesift.plans.sqlparts import NB_FIT_SQL, classify_sql, iso_instant_sql, text_sql, tokens_sql
+from issuesift.session import spread_to_cores
+from issuesift.sources.tables import read_repo_events, read_training_export
+from issuesift.sources.training import export_times_to_timestamps
 
 
 def first_class(names, rules=DEFAULT_RULES):
@@ -24,7 +30,7 @@ def first_class(names, rules=DEFAULT_RULES):
     return F.try_element_at(classes, F.lit(1))
 
 
-def latest_issue_state(raw: DataFrame) -> DataFrame:
+def latest_issue_state(raw: DataFrame, with_body: bool = False) -> DataFrame:
     """One row per issue: its state, title, labels and class at its latest event.
 
     The latest event has the greatest issue update time, then event time,
@@ -46,6 +52,7 @@ def latest_issue_state(raw: DataFrame) -> DataFrame:
             F.col("payload.issue.title").alias("title"),
             F.col("payload.issue.labels.name").alias("labels"),
             iso_instant("payload.issue.updated_at").alias("Issue_UpdatedAt"),
+            F.col("payload.issue.body").alias("body"),
         ).alias("v"),
     )
     latest = issues.groupBy("Issue_ID").agg(
@@ -60,6 +67,7 @@ def latest_issue_state(raw: DataFrame) -> DataFrame:
         first_class(F.col("v.labels")).alias("label"),
         "v.Issue_UpdatedAt",
         "n_events",
+        *(["v.body"] if with_body else []),
     )
 
 
@@ -68,10 +76,10 @@ def issue_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_issue_state(read_repo_events(spark, tables_dir))
 
 
-ISSUE_LATEST_STATE_SQL = f"""
-WITH e AS (
+_LATEST_ISSUES_CTE = f"""
+e AS (
   SELECT payload.issue.id AS Issue_ID, repo.name AS Repo_Name, payload.issue.state AS Issue_State,
-         payload.issue.title AS title,
+         payload.issue.title AS title, payload.issue.body AS body,
          list_transform(payload.issue.labels, lambda x: x.name) AS labels,
          {iso_instant_sql('payload.issue.updated_at')} AS Issue_UpdatedAt,
          {iso_instant_sql('created_at')} AS c, id, source_file
@@ -81,6 +89,10 @@ r AS (
            c DESC NULLS LAST, id DESC NULLS LAST, source_file DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY Issue_ID) AS n_events
   FROM e)
+"""
+
+ISSUE_LATEST_STATE_SQL = f"""
+WITH {_LATEST_ISSUES_CTE}
 SELECT Issue_ID, Repo_Name, Issue_State, title, labels,
        list_filter(list_transform(labels, lambda n: {classify_sql('n')}), lambda x: x IS NOT NULL)[1]
          AS label,
@@ -126,3 +138,58 @@ FROM (SELECT repo.name AS Repo_Name, list_transform(payload.issue.labels, lambda
       FROM repo_events WHERE payload.issue IS NOT NULL)
 GROUP BY Repo_Name
 """
+
+
+def keyword_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the keyword class of each issue compares with a text model's class.
+
+    Naive Bayes is fitted on the stored training export using title and body
+    only, so the label name cannot leak into the text; it then classifies
+    every issue whose latest labels the keyword rules classify, from that
+    issue's latest title and body.  Nine rows, one per (keyword class,
+    predicted class) with zeros filled: the diagonal is agreement, and the
+    rest points at issues whose labels and text disagree.
+    """
+    export = spread_to_cores(export_times_to_timestamps(read_training_export(spark, tables_dir)))
+    model = nb.fit_naive_bayes(ft.prepare_documents(export, ISSUE_TEXT, split_key=None))
+    latest = latest_issue_state(read_repo_events(spark, tables_dir), with_body=True)
+    docs = latest.filter(F.col("label").isNotNull()).select(
+        "Issue_ID", "label", tokenize(assemble_text(ISSUE_TEXT)).alias("tokens")
+    )
+    predicted = nb.predict(model, docs, "Issue_ID", ("label",)).withColumn(
+        "predicted", code_to_label("predicted_code")
+    )
+    matrix = confusion_matrix(predicted)
+    return matrix.select(F.col("actual").alias("keyword_label"), "predicted", "count")
+
+
+KEYWORD_MODEL_AGREEMENT_SQL = f"""
+WITH train AS (
+  SELECT label, {tokens_sql(text_sql(ISSUE_TEXT))} AS tokens FROM training_export),
+{NB_FIT_SQL},
+{_LATEST_ISSUES_CTE},
+docs AS (
+  SELECT Issue_ID, label, {tokens_sql(text_sql(ISSUE_TEXT))} AS tokens FROM (
+    SELECT Issue_ID, title, body,
+           list_filter(list_transform(labels, lambda n: {classify_sql('n')}),
+                       lambda x: x IS NOT NULL)[1] AS label
+    FROM r WHERE rn = 1)
+  WHERE label IS NOT NULL),
+occ_new AS (SELECT Issue_ID, unnest(tokens) AS term FROM docs),
+sums AS (SELECT o.Issue_ID, p.label, sum(ln(p.prob)) AS s FROM occ_new o JOIN params p USING (term)
+         GROUP BY o.Issue_ID, p.label),
+scores AS (
+  SELECT d.Issue_ID, d.label AS actual, c.label AS cls,
+         ln(c.n_docs * 1.0 / (SELECT count(*) FROM train)) + coalesce(s.s, 0) AS score
+  FROM docs d CROSS JOIN cls c LEFT JOIN sums s ON s.Issue_ID = d.Issue_ID AND s.label = c.label),
+pred AS (
+  SELECT Issue_ID, any_value(actual) AS actual,
+         first(cls ORDER BY score DESC, CASE cls WHEN 'bug' THEN 0 WHEN 'feature' THEN 1 ELSE 2 END)
+           AS predicted
+  FROM scores GROUP BY Issue_ID)
+SELECT a.actual AS keyword_label, p.predicted, coalesce(c.n, 0) AS count
+FROM (SELECT unnest(['bug', 'feature', 'question']) AS actual) a
+CROSS JOIN (SELECT unnest(['bug', 'feature', 'question']) AS predicted) p
+LEFT JOIN (SELECT actual, predicted, count(*) AS n FROM pred GROUP BY ALL) c
+  ON c.actual = a.actual AND c.predicted = p.predicted
+"""

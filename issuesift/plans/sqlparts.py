@@ -44,3 +44,28 @@ def classify_sql(expr: str) -> str:
 def label_code_sql(expr: str) -> str:
     """Numeric class code of a class name, else NULL."""
     return f"CASE {expr} WHEN 'bug' THEN 0 WHEN 'feature' THEN 1 WHEN 'question' THEN 2 END"
+
+
+def text_sql(cols) -> str:
+    """Columns joined by single spaces, nulls as empty strings."""
+    return "concat_ws(' ', " + ", ".join(f"coalesce({c}, '')" for c in cols) + ")"
+
+
+def tokens_sql(text: str) -> str:
+    """Lower-cased runs of two or more letters, digits or underscores."""
+    return f"regexp_extract_all({lower_sql(text)}, '[\\p{{L}}\\p{{N}}_]{{2,}}')"
+
+
+# Naive Bayes fitted on a `train` relation of (label, tokens): add-one term
+# probabilities and unsmoothed priors, one `params` row per class and term.
+NB_FIT_SQL = """
+occ AS (SELECT label, unnest(tokens) AS term FROM train),
+vsize AS (SELECT count(DISTINCT term) AS v FROM occ),
+cls AS (SELECT label, count(*) AS n_docs, sum(len(tokens)) AS n_tok FROM train GROUP BY label),
+tc AS (SELECT term, label, count(*) AS n FROM occ GROUP BY term, label),
+vocab AS (SELECT DISTINCT term FROM occ),
+params AS (
+  SELECT c.label, v.term, c.n_docs * 1.0 / (SELECT count(*) FROM train) AS prior,
+         (coalesce(tc.n, 0) + 1.0) / (c.n_tok + (SELECT v FROM vsize)) AS prob
+  FROM vocab v CROSS JOIN cls c LEFT JOIN tc ON tc.term = v.term AND tc.label = c.label)
+"""

@@ -21,7 +21,9 @@ from issuesift.models import features as ft
 from issuesift.models import forest
 from issuesift.models import naive_bayes as nb
 from issuesift.models import svm
-from issuesift.plans.sqlparts import lower_sql
+from issuesift.plans.sqlparts import NB_FIT_SQL as _NB_FIT_SQL
+from issuesift.plans.sqlparts import text_sql as _text_sql
+from issuesift.plans.sqlparts import tokens_sql as _tokens_sql
 from issuesift.session import spread_to_cores, work_path
 from issuesift.sources.tables import read_new_issues, read_training_export
 from issuesift.sources.training import export_times_to_timestamps
@@ -62,14 +64,6 @@ def assemble_training_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("Issue_ID", assemble_text(TRAINING_TEXT).alias("text"), "label")
 
 
-def _text_sql(cols: Sequence[str]) -> str:
-    return "concat_ws(' ', " + ", ".join(f"coalesce({c}, '')" for c in cols) + ")"
-
-
-def _tokens_sql(text: str) -> str:
-    return f"regexp_extract_all({lower_sql(text)}, '[\\p{{L}}\\p{{N}}_]{{2,}}')"
-
-
 ASSEMBLE_TRAINING_TEXT_SQL = f"""
 SELECT Issue_ID, {_text_sql(TRAINING_TEXT)} AS text, label FROM training_export
 """
@@ -192,18 +186,6 @@ def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nb.parameters(nb.fit_naive_bayes(_all_documents(spark, tables_dir)))
 
 
-_NB_FIT_SQL = """
-occ AS (SELECT label, unnest(tokens) AS term FROM train),
-vsize AS (SELECT count(DISTINCT term) AS v FROM occ),
-cls AS (SELECT label, count(*) AS n_docs, sum(len(tokens)) AS n_tok FROM train GROUP BY label),
-tc AS (SELECT term, label, count(*) AS n FROM occ GROUP BY term, label),
-vocab AS (SELECT DISTINCT term FROM occ),
-params AS (
-  SELECT c.label, v.term, c.n_docs * 1.0 / (SELECT count(*) FROM train) AS prior,
-         (coalesce(tc.n, 0) + 1.0) / (c.n_tok + (SELECT v FROM vsize)) AS prob
-  FROM vocab v CROSS JOIN cls c LEFT JOIN tc ON tc.term = v.term AND tc.label = c.label)
-"""
-
 NAIVE_BAYES_PARAMETERS_SQL = f"""
 WITH train AS (
   SELECT label, {_tokens_sql(_text_sql(TRAINING_TEXT))} AS tokens FROM training_export),

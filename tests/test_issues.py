@@ -8,7 +8,7 @@ from issuesift.plans import issues as jobs
 from sqlcheck import assert_same
 
 
-@pytest.mark.parametrize("name", ["issue_latest_state", "label_rule_coverage"])
+@pytest.mark.parametrize("name", ["issue_latest_state", "label_rule_coverage", "keyword_model_agreement"])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, tables, name):
     d = f"{data_root}/{tables}"
@@ -19,3 +19,10 @@ def test_latest_state_is_one_row_per_issue(spark, sf01):
     rows = jobs.issue_latest_state(spark, sf01).collect()
     assert len(rows) == len({r["Issue_ID"] for r in rows})
     assert all(r["n_events"] >= 1 for r in rows)
+
+
+def test_agreement_covers_every_classified_issue(spark, sf01):
+    cells = jobs.keyword_model_agreement(spark, sf01).collect()
+    assert len(cells) == 9
+    latest = jobs.issue_latest_state(spark, sf01).filter("label IS NOT NULL").count()
+    assert sum(r["count"] for r in cells) == latest
