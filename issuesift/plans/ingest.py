@@ -288,12 +288,13 @@ def compact_lines(lines: DataFrame, output: str, lines_per_file: int = 2_000_000
     partitioned on (file, line) into files of about `lines_per_file` lines.
     """
     line = F.col("line")
-    valid = (
-        ar.archive_files_only(lines)
-        .withColumn("_v", F.try_parse_json(line))
-        .filter(~ar.is_blank(line) & ar.is_single_object(line, F.col("_v")))
+    archives = ar.archive_files_only(lines)
+    # Size the output from the raw line count, a cheap columnar count, rather
+    # than counting valid lines, which would parse every line an extra time.
+    n_files = max(1, math.ceil(archives.count() / lines_per_file))
+    valid = archives.withColumn("_v", F.try_parse_json(line)).filter(
+        ~ar.is_blank(line) & ar.is_single_object(line, F.col("_v"))
     )
-    n_files = max(1, math.ceil(valid.count() / lines_per_file))
     (
         valid.repartitionByRange(n_files, "source_file", "line_no")
         .sortWithinPartitions("source_file", "line_no")
