@@ -87,8 +87,9 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
 
 
-def dense_index(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Number rows 0, 1, 2, ... in ascending order of the unique column `key`.
+def dense_index(df: DataFrame, order: str | Sequence[Column], name: str) -> DataFrame:
+    """Number rows 0, 1, 2, ... in `order` (a unique column name, or sort columns
+    that order the rows totally).
 
     A single global `row_number` would sort everything in one task.  Instead
     the rows are range partitioned and sorted, each partition counts its rows,
@@ -97,9 +98,10 @@ def dense_index(df: DataFrame, key: str, name: str) -> DataFrame:
     partitioning; the per-partition offsets are one row per partition and are
     broadcast.
     """
+    keys = [F.col(order).asc()] if isinstance(order, str) else list(order)
     tagged = (
-        df.repartitionByRange(key)
-        .sortWithinPartitions(key)
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
         .checkpoint(eager=True)
     )
@@ -111,16 +113,15 @@ def dense_index(df: DataFrame, key: str, name: str) -> DataFrame:
     position = F.col("_offset") + F.col("_row") - F.col("_first")
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, position.cast("int"))
+        .withColumn(name, position.cast("long"))
         .drop("_part", "_row", "_first", "_offset")
     )
 
 
 def fit_vocabulary(docs: DataFrame) -> DataFrame:
     """(term, term_index, doc_count) over all documents, sorted and uncapped."""
-    return dense_index(document_frequencies(docs), "term", "term_index").select(
-        "term", "term_index", "doc_count"
-    )
+    indexed = dense_index(document_frequencies(docs), "term", "term_index")
+    return indexed.select("term", F.col("term_index").cast("int").alias("term_index"), "doc_count")
 
 
 def fit_capped_vocabulary(docs: DataFrame, min_df: int = 2, max_terms: int = 50_000) -> DataFrame:
@@ -128,23 +129,26 @@ def fit_capped_vocabulary(docs: DataFrame, min_df: int = 2, max_terms: int = 50_
 
     Terms held by fewer than `min_df` documents are dropped; of the rest the
     `max_terms` with the highest document count are kept, ties to the lower
-    term, then numbered in term order.  The top-k keeps `max_terms` rows per
-    task before merging, so the result is bounded before it moves.
+    term, then numbered in term order.  The frequency ranking is a
+    distributed sort with per-partition offsets, so no task gathers more
+    than its share; only the kept terms, at most `max_terms`, are numbered
+    in one place.
     """
-    kept = (
-        document_frequencies(docs)
-        .filter(F.col("doc_count") >= min_df)
-        .orderBy(F.col("doc_count").desc(), F.col("term").asc())
-        .limit(max_terms)
-    )
+    frequent = document_frequencies(docs).filter(F.col("doc_count") >= min_df)
+    ranked = dense_index(frequent, [F.col("doc_count").desc(), F.col("term").asc()], "_rank")
+    kept = ranked.filter(F.col("_rank") < max_terms).drop("_rank")
     index = F.row_number().over(Window.orderBy("term")) - 1
     return kept.select("term", index.cast("int").alias("term_index"), "doc_count")
 
 
 def sorted_terms(docs: DataFrame, min_df: int = 1, max_terms: int | None = None) -> DataFrame:
-    """(term, term_index, doc_count) of the documents, optionally capped."""
+    """Terms of the documents for a vectorizer, optionally capped.
+
+    Uncapped, it is the distinct terms (numbered later, in term order, by
+    `vocabulary_terms`); capped, it is `fit_capped_vocabulary`.
+    """
     if max_terms is None and min_df <= 1:
-        return fit_vocabulary(docs)
+        return document_frequencies(docs)
     return fit_capped_vocabulary(docs, min_df, max_terms or MAX_VECTOR_TERMS)
 
 
@@ -155,7 +159,8 @@ def vocabulary_terms(vocabulary: DataFrame, max_terms: int = MAX_VECTOR_TERMS) -
         raise ValueError(
             f"vocabulary of {size} terms exceeds {max_terms}; fit a capped vocabulary"
         )
-    rows = vocabulary.orderBy("term_index").select("term").collect()
+    order = "term_index" if "term_index" in vocabulary.columns else "term"
+    rows = vocabulary.orderBy(order).select("term").collect()
     return [r["term"] for r in rows]
 
 

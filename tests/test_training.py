@@ -104,3 +104,22 @@ def test_compare_classifiers(spark, sf01):
     assert [r["model"] for r in rows] == ["naive_bayes", "linear_svm", "random_forest"]
     assert len({r["n_test"] for r in rows}) == 1
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in rows)
+
+
+def test_capped_vocabulary_against_brute_force(spark):
+    # Made-up token lists with many ties in document frequency.
+    import random
+
+    rng = random.Random(7)
+    words = [f"w{i:02d}" for i in range(40)]
+    docs = [[rng.choice(words) for _ in range(rng.randint(0, 8))] for _ in range(300)]
+    df = spark.createDataFrame([(d,) for d in docs], "tokens array<string>").repartition(6)
+    for min_df, max_terms in [(2, 5), (1, 17), (30, 1000)]:
+        got = [tuple(r) for r in ft.fit_capped_vocabulary(df, min_df, max_terms).orderBy("term_index").collect()]
+        freq = {}
+        for d in docs:
+            for w in set(d):
+                freq[w] = freq.get(w, 0) + 1
+        kept = sorted((w for w in freq if freq[w] >= min_df), key=lambda w: (-freq[w], w))[:max_terms]
+        want = [(w, i, freq[w]) for i, w in enumerate(sorted(kept))]
+        assert got == want
