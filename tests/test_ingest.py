@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from issuesift.plans import ingest as jobs
 from issuesift.sources import archives as ar
