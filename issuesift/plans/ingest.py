@@ -260,14 +260,11 @@ def infer_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per field: its name, merged type and the events carrying it.
     """
     lines = ar.archive_files_only(read_archive_lines(spark, tables_dir))
-    line = F.col("line")
-    events = lines.select(F.try_parse_json(line).alias("v"), line).filter(
-        F.col("v").isNotNull() & ~ar.is_blank(line) & ar.is_single_object(line, F.col("v"))
-    )
+    events = ar.classify_lines(lines, None, keep_variant=True).filter(F.col("kind") == "event")
     return spark.sql(
         "SELECT e.key AS field, schema_of_variant_agg(e.value) AS data_type, "
         "count(*) AS n_events FROM {events}, LATERAL variant_explode({events}.v) e GROUP BY e.key",
-        events=events.select("v"),
+        events=events.select(F.col("_v").alias("v")),
     )
 
 
@@ -287,14 +284,11 @@ def compact_lines(lines: DataFrame, output: str, lines_per_file: int = 2_000_000
     type (a numeric id stays a number, times stay text).  The output is range
     partitioned on (file, line) into files of about `lines_per_file` lines.
     """
-    line = F.col("line")
     archives = ar.archive_files_only(lines)
     # Size the output from the raw line count, a cheap columnar count, rather
     # than counting valid lines, which would parse every line an extra time.
     n_files = max(1, math.ceil(archives.count() / lines_per_file))
-    valid = archives.withColumn("_v", F.try_parse_json(line)).filter(
-        ~ar.is_blank(line) & ar.is_single_object(line, F.col("_v"))
-    )
+    valid = ar.classify_lines(archives, None, keep_variant=True).filter(F.col("kind") == "event")
     (
         valid.repartitionByRange(n_files, "source_file", "line_no")
         .sortWithinPartitions("source_file", "line_no")
