@@ -61,10 +61,18 @@ def label_rows(raw: DataFrame, rules: Sequence = DEFAULT_RULES) -> DataFrame:
     """Every label element of every issue event with its class (null if none).
 
     Carries the training columns, typed as in the clean events, and the row
-    key `(Event_ID, label_pos)`.
+    key `(Event_ID, label_pos)`.  Each name is classified inside the array
+    before it is exploded, so the class is a generated column: a later
+    `label IS NOT NULL` filter stays above the generator instead of copying
+    the keyword matching into a second, pushed-down evaluation.
     """
-    rows = explode_label_elements(
-        raw,
+    classified = F.transform(
+        "payload.issue.labels",
+        lambda elem: F.struct(
+            elem["name"].alias("issues"), classify_label(elem["name"], rules).alias("label")
+        ),
+    )
+    rows = raw.select(
         F.col("actor.login").alias("Actor_Login"),
         F.col("payload.issue.body").alias("body"),
         iso_instant("payload.issue.created_at").alias("Issue_CreatedAt"),
@@ -74,14 +82,14 @@ def label_rows(raw: DataFrame, rules: Sequence = DEFAULT_RULES) -> DataFrame:
         iso_instant("payload.issue.updated_at").alias("Issue_UpdatedAt"),
         F.col("type").alias("Event_Type"),
         decimal_long("id").alias("Event_ID"),
+        F.posexplode(classified).alias("label_pos", "label_elem"),
+    )
+    return rows.select(
+        *[c for c in rows.columns if c not in ("label_pos", "label_elem")],
+        "label_elem.issues",
+        "label_elem.label",
+        F.col("label_pos").cast("int").alias("label_pos"),
     )
-    return rows.withColumns(
-        {
-            "issues": F.col("label_elem.name"),
-            "label": classify_label(F.col("label_elem.name"), rules),
-            "label_pos": F.col("label_pos").cast("int"),
-        }
-    ).drop("label_elem")
 
 
 def keep_categorized(rows: DataFrame) -> DataFrame:
