@@ -33,6 +33,18 @@ def top_counts(df: DataFrame, keys: Sequence[str], k: int | None = 10) -> DataFr
     return ranked if k is None else ranked.limit(k)
 
 
+def top_counts_non_null(df: DataFrame, key: str, k: int) -> DataFrame:
+    """Top `k` non-null groups of one computed key.
+
+    Filtering null keys before counting would be pushed into the scan and
+    evaluate the key's expression twice per row; ranking `k + 1` groups, the
+    null group included, then dropping it gives the same rows with one
+    evaluation (a filter is never pushed below a limit).
+    """
+    ranked = top_counts(df, [key], k + 1)
+    return ranked.filter(F.col(key).isNotNull()).limit(k)
+
+
 def class_counts(training: DataFrame) -> DataFrame:
     """Classified label rows per class."""
     return count_by(training.select("label"), ["label"])
@@ -46,16 +58,13 @@ def issue_state_counts(clean: DataFrame) -> DataFrame:
 
 def top_issue_created_times(clean: DataFrame, k: int = 10) -> DataFrame:
     """The exact issue creation instants carried by the most events."""
-    rows = clean.select("Issue_CreatedAt").filter(F.col("Issue_CreatedAt").isNotNull())
-    return top_counts(rows, ["Issue_CreatedAt"], k)
+    return top_counts_non_null(clean.select("Issue_CreatedAt"), "Issue_CreatedAt", k)
 
 
 def top_issue_update_minutes(clean: DataFrame, k: int = 10) -> DataFrame:
     """Minutes of the hour (UTC) at which issues are most often updated."""
-    rows = clean.filter(F.col("Issue_UpdatedAt").isNotNull()).select(
-        F.minute("Issue_UpdatedAt").cast("int").alias("Minute")
-    )
-    return top_counts(rows, ["Minute"], k)
+    rows = clean.select(F.minute("Issue_UpdatedAt").cast("int").alias("Minute"))
+    return top_counts_non_null(rows, "Minute", k)
 
 
 def top_label_urls(clean: DataFrame, k: int = 10) -> DataFrame:
