@@ -74,3 +74,22 @@ def test_no_python_in_event_jobs(spark, sf01):
         df = getattr(event_jobs, name)(spark, sf01)
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan, name
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_costly_columns_are_computed_once(spark, sf01):
+    from issuesift.functions.values import ISO_INSTANT
+    from issuesift.operators import labels as lb
+    from issuesift.plans import reports
+    from issuesift.sources import archives as ar
+
+    lines = spark.read.parquet(f"{sf01}/archive_lines.parquet")
+    plan = _plan(ar.parse_events(lines))
+    assert plan.count("parseJson") == 1 and plan.count("lengthOfJsonArray") == 1
+    raw = spark.read.parquet(f"{sf01}/repo_events.parquet")
+    assert _plan(lb.training_rows(raw)).count(", crash)") == 1
+    for job in (reports.top_issue_created_times, reports.top_issue_update_minutes):
+        assert _plan(job(spark, sf01)).count(ISO_INSTANT) == 1
