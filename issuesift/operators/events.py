@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuesift.functions.values import decimal_long, is_bad_id, is_bad_instant, iso_instant
+from issuesift.operators.once import with_columns_once
 
 # Clean column name and the raw path it comes from.
 CLEAN_PATHS: tuple[tuple[str, str], ...] = (
@@ -78,15 +79,14 @@ def uncastable_events(raw: DataFrame) -> DataFrame:
 
     A null value is missing, not bad; an empty string is bad.
     """
-    flags = raw.select(
-        "source_file",
-        "id",
-        "created_at",
-        is_bad_id("id").alias("bad_id"),
-        is_bad_instant("created_at").alias("bad_created_at"),
-        (
-            F.coalesce(is_bad_instant("payload.issue.created_at"), F.lit(False))
-            | F.coalesce(is_bad_instant("payload.issue.updated_at"), F.lit(False))
-        ).alias("bad_issue_time"),
+    flags = with_columns_once(
+        raw.select("source_file", "id", "created_at", "payload"),
+        {
+            "bad_id": is_bad_id("id"),
+            "bad_created_at": is_bad_instant("created_at"),
+            "bad_issue_time": F.coalesce(is_bad_instant("payload.issue.created_at"), F.lit(False))
+            | F.coalesce(is_bad_instant("payload.issue.updated_at"), F.lit(False)),
+        },
     )
-    return flags.filter(F.col("bad_id") | F.col("bad_created_at") | F.col("bad_issue_time"))
+    bad = flags.filter(F.col("bad_id") | F.col("bad_created_at") | F.col("bad_issue_time"))
+    return bad.select("source_file", "id", "created_at", "bad_id", "bad_created_at", "bad_issue_time")

@@ -93,3 +93,9 @@ def test_costly_columns_are_computed_once(spark, sf01):
     assert _plan(lb.training_rows(raw)).count(", crash)") == 1
     for job in (reports.top_issue_created_times, reports.top_issue_update_minutes):
         assert _plan(job(spark, sf01)).count(ISO_INSTANT) == 1
+
+
+def test_quarantine_flags_computed_once(spark, sf01):
+    from issuesift.functions.values import ISO_INSTANT
+
+    assert _plan(event_jobs.quarantine_uncastable_events(spark, sf01)).count(ISO_INSTANT) == 3
