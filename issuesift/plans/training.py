@@ -381,6 +381,11 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export row as a training document, tokenized once and stored."""
+    return prepared_documents(spark, tables_dir, TRAINING_TEXT, by_issue=False)
+
+
 def _issues_to_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _new_issue_documents(spark, tables_dir)
 
@@ -390,7 +395,7 @@ def label_new_issues_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFr
 
     The fitted model (its term table is the vocabulary) is saved for reuse.
     """
-    model = nb.fit_naive_bayes(_all_documents(spark, tables_dir))
+    model = nb.fit_naive_bayes(_stored_documents(spark, tables_dir))
     path = work_path(spark, "models/naive_bayes", tables_dir)
     model.save(path)
     model = nb.load_naive_bayes(spark, path)
@@ -422,7 +427,7 @@ def label_new_issues_linear_svm(spark: SparkSession, tables_dir: str) -> DataFra
 
     The vectorizer (vocabulary) and the pairwise models are saved for reuse.
     """
-    train = _all_documents(spark, tables_dir)
+    train = _stored_documents(spark, tables_dir)
     terms = ft.vocabulary_terms(ft.sorted_terms(train))
     model = svm.fit_linear_svm(train, ft.count_vectorizer(terms))
     model.save(work_path(spark, "models/linear_svm", tables_dir))
@@ -435,7 +440,7 @@ def label_new_issues_random_forest(spark: SparkSession, tables_dir: str) -> Data
 
     The vectorizer (vocabulary) and the forest are saved for reuse.
     """
-    train = _all_documents(spark, tables_dir)
+    train = _stored_documents(spark, tables_dir)
     terms = ft.vocabulary_terms(ft.sorted_terms(train, FOREST_MIN_DF, FOREST_MAX_TERMS))
     vectorizer = ft.count_vectorizer(terms)
     vectors = spread_to_cores(vectorizer.transform(train.select("label_code", "tokens"))).cache()

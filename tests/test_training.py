@@ -123,3 +123,14 @@ def test_capped_vocabulary_against_brute_force(spark):
         kept = sorted((w for w in freq if freq[w] >= min_df), key=lambda w: (-freq[w], w))[:max_terms]
         want = [(w, i, freq[w]) for i, w in enumerate(sorted(kept))]
         assert got == want
+
+
+def test_vocabulary_has_no_test_only_term(spark, sf01):
+    docs = jobs.prepared_documents(spark, sf01, ("issues", "title", "body"), by_issue=False)
+    train = docs.filter(~F.col("is_test"))
+    model = nb.fit_naive_bayes(train)
+    vocab = {r["term"] for r in model.terms.select("term").collect()}
+    train_terms = {t for r in train.select("tokens").collect() for t in r["tokens"]}
+    test_terms = {t for r in docs.filter("is_test").select("tokens").collect() for t in r["tokens"]}
+    assert vocab == train_terms
+    assert test_terms - train_terms and not (vocab & (test_terms - train_terms))
