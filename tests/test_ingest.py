@@ -126,3 +126,26 @@ def test_infer_schema_lists_fields(spark, sf01):
     assert {"id", "type", "actor", "repo", "payload", "created_at", "public"} <= set(fields)
     assert fields["actor"]["data_type"].startswith("OBJECT<")
     assert fields["id"]["data_type"] == "VARIANT"
+
+
+def test_infer_schema_counts_match_plain_json(spark, sf01):
+    from collections import Counter
+
+    from issuesift.functions.hours import ARCHIVE_NAME
+    from sqlcheck import duck
+
+    con = duck(sf01)
+    lines = [r[0] for r in con.execute(
+        "SELECT line FROM archive_lines WHERE regexp_matches(source_file, ?)", [ARCHIVE_NAME]
+    ).fetchall()]
+    con.close()
+    counts = Counter()
+    for line in lines:
+        try:
+            value = json.loads(line)
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            counts.update(value.keys())
+    got = {r["field"]: r["n_events"] for r in jobs.infer_event_schema(spark, sf01).collect()}
+    assert got == dict(counts)
