@@ -63,3 +63,10 @@ def test_no_python_evaluation_in_reports(spark, sf01):
 def test_suite_rows_are_whole(spark, sf01):
     rows = rows_of_spark(jobs.activity_report_suite(spark, sf01).select("report", "rank"))
     assert all(n == 1 for n in rows.values())
+
+
+def test_suite_plan_limits_before_the_window_shuffle(spark, sf01):
+    df = jobs.activity_report_suite(spark, sf01)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    assert "FileScan" not in plan
