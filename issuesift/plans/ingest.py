@@ -124,8 +124,9 @@ def ingest_hourly_archives(
     lines = read_archive_lines(spark, tables_dir)
     load_archive_hours(lines, f"{base}/events", f"{base}/quarantine", start, end, skip_missing)
     loaded = spark.read.parquet(f"{base}/events")
-    hours = {archive_name(h) for h in hour_range(start, end)}
-    return loaded.filter(F.col("source_file").isin(sorted(hours))).select(*ingest_columns())
+    # Filter on the partition column, so only the range's hour folders are listed and read.
+    hours = [h.strftime("%Y-%m-%d-%H") for h in hour_range(start, end)]
+    return loaded.filter(F.col("archive_hour").isin(hours)).select(*ingest_columns())
 
 
 def _valid_event_sql() -> str:

@@ -149,3 +149,13 @@ def test_infer_schema_counts_match_plain_json(spark, sf01):
             counts.update(value.keys())
     got = {r["field"]: r["n_events"] for r in jobs.infer_event_schema(spark, sf01).collect()}
     assert got == dict(counts)
+
+
+def test_hour_filters_reach_the_scan(spark, sf01):
+    plan = jobs.scan_hour_range(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(source_file" in plan
+    loaded = jobs.ingest_hourly_archives(spark, sf01, "2015-01-01-15", "2015-01-01-17")
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [archive_hour#" in plan
+    assert {r["source_file"] for r in loaded.select("source_file").distinct().collect()} == {
+        "2015-01-01-15.json.gz", "2015-01-01-16.json.gz"}
