@@ -59,6 +59,17 @@ def check_hours(lines: DataFrame, start, end, skip_missing: bool) -> tuple[list[
     return names, missing
 
 
+def record_missing(spark: SparkSession, path: str, names: Sequence[str], missing: Sequence[str]) -> None:
+    """Store which hours of a load had no archive, replacing the range's earlier record.
+
+    One row per requested hour with a `missing` flag, partitioned like the
+    events by archive hour, so a later load of the hour clears its flag.
+    """
+    rows = [(n, n in set(missing)) for n in names]
+    table = spark.createDataFrame(rows, "source_file string, missing boolean")
+    ar.write_hours(table, path)
+
+
 def load_archive_hours(
     lines: DataFrame,
     events_path: str,
@@ -72,10 +83,12 @@ def load_archive_hours(
     Valid event lines are written with every nested field, partitioned by
     archive hour; loading an hour replaces that hour's partition and leaves
     the others untouched, so reruns never duplicate events.  Malformed lines
-    go to the quarantine table beside it, with file and line number.  Returns
-    the names of missing hours (empty when none).
+    go to the quarantine table beside it, with file and line number, and the
+    requested hours with a flag for those without an archive to a third.
+    Returns the names of missing hours (empty when none).
     """
     names, missing = check_hours(lines, start, end, skip_missing)
+    record_missing(lines.sparkSession, f"{events_path.rstrip('/')}_missing_hours", names, missing)
     selected = spread_to_cores(ar.select_files(lines, names), "source_file")
     classified = ar.classify_lines(selected, ARCHIVE_EVENT).persist(StorageLevel.MEMORY_AND_DISK)
     try:

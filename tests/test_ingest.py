@@ -159,3 +159,13 @@ def test_hour_filters_reach_the_scan(spark, sf01):
     assert "PartitionFilters: [archive_hour#" in plan
     assert {r["source_file"] for r in loaded.select("source_file").distinct().collect()} == {
         "2015-01-01-15.json.gz", "2015-01-01-16.json.gz"}
+
+
+def test_missing_hours_are_recorded(spark, sf01, scratch_dir):
+    from issuesift.sources.tables import read_archive_lines
+
+    lines = read_archive_lines(spark, sf01)
+    events = f"{scratch_dir}/events"
+    jobs.load_archive_hours(lines, events, f"{scratch_dir}/bad", "2015-01-03-2", "2015-01-03-5", skip_missing=True)
+    record = {r["source_file"]: r["missing"] for r in spark.read.parquet(f"{events}_missing_hours").collect()}
+    assert record == {"2015-01-03-2.json.gz": False, "2015-01-03-3.json.gz": True, "2015-01-03-4.json.gz": False}
