@@ -119,6 +119,9 @@ def test_read_gzip_archive_files(spark, scratch_dir):
     rows = ar.parse_events(lines).orderBy("source_file", "line_no").collect()
     assert [r["id"] for r in rows] == ["100", "101", "102", "90", "91", "92"]
     assert all(r["source_file"].endswith(".json.gz") for r in rows)
+    exact = ar.read_archive_files(spark, f"{folder}/*.json.gz", exact_line_numbers=True).collect()
+    assert sorted((r["source_file"], r["line_no"]) for r in exact) == [
+        (f"2015-01-01-{h}.json.gz", n) for h in (10, 9) for n in (1, 2, 3)]
 
 
 def test_infer_schema_lists_fields(spark, sf01):
