@@ -59,15 +59,18 @@ def check_hours(lines: DataFrame, start, end, skip_missing: bool) -> tuple[list[
     return names, missing
 
 
-def record_missing(spark: SparkSession, path: str, names: Sequence[str], missing: Sequence[str]) -> None:
-    """Store which hours of a load had no archive, replacing the range's earlier record.
+def record_missing(spark: SparkSession, folder: str, names: Sequence[str], missing: Sequence[str]) -> None:
+    """Store which requested hours of a load had no archive, one file per range.
 
-    One row per requested hour with a `missing` flag, partitioned like the
-    events by archive hour, so a later load of the hour clears its flag.
+    One row per requested hour with a `missing` flag, under a folder named
+    for the range, replacing that range's earlier record.
     """
+    if not names:
+        return
     rows = [(n, n in set(missing)) for n in names]
     table = spark.createDataFrame(rows, "source_file string, missing boolean")
-    ar.write_hours(table, path)
+    first, last = names[0].removesuffix(".json.gz"), names[-1].removesuffix(".json.gz")
+    table.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{first}--{last}")
 
 
 def load_archive_hours(

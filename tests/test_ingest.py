@@ -170,5 +170,6 @@ def test_missing_hours_are_recorded(spark, sf01, scratch_dir):
     lines = read_archive_lines(spark, sf01)
     events = f"{scratch_dir}/events"
     jobs.load_archive_hours(lines, events, f"{scratch_dir}/bad", "2015-01-03-2", "2015-01-03-5", skip_missing=True)
-    record = {r["source_file"]: r["missing"] for r in spark.read.parquet(f"{events}_missing_hours").collect()}
+    record = {r["source_file"]: r["missing"]
+              for r in spark.read.parquet(f"{events}_missing_hours/2015-01-03-2--2015-01-03-4").collect()}
     assert record == {"2015-01-03-2.json.gz": False, "2015-01-03-3.json.gz": True, "2015-01-03-4.json.gz": False}
