@@ -12,17 +12,19 @@ import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuesift.functions.hours import (
     ARCHIVE_NAME,
+    archive_hour_start,
     archive_name,
     as_hour,
     hour_range,
 )
 from issuesift.schema import ARCHIVE_EVENT
 from issuesift.session import spread_to_cores, work_path
+from issuesift.functions.values import iso_instant
 from issuesift.plans.sqlparts import iso_instant_sql
 from issuesift.sources import archives as ar
 from issuesift.sources.tables import read_archive_lines, read_repo_events
@@ -375,3 +377,68 @@ FROM (SELECT source_file, CAST(line AS JSON) AS j FROM archive_lines
       WHERE regexp_matches(source_file, '{ARCHIVE_NAME}')
         AND NOT regexp_matches(line, '^\\s*$') AND {_valid_event_sql()})
 """
+
+
+# Largest number of archive files whose watermark table is broadcast.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def watermark_late_audit(spark: SparkSession, tables_dir: str, delay_hours: int = 12) -> DataFrame:
+    """Per archive file: events a stream with a `delay_hours` watermark would drop.
+
+    Files are taken in archive-hour order, as a stream receives them.  The
+    watermark when a file arrives is the latest event time of all earlier
+    files minus the delay; an event is beyond it when its hourly window ended
+    at or before that watermark.  Per-file maxima are one row per file, so the
+    running maximum is a window over that small table, which is broadcast
+    back to the events when the file count allows.
+    """
+    events = read_repo_events(spark, tables_dir).select(
+        "source_file", iso_instant("created_at").alias("t")
+    )
+    per_file = events.groupBy("source_file").agg(
+        F.max("t").alias("_file_max"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count("t").alias("n_timed"),
+    ).withColumn("hour_start", archive_hour_start("source_file"))
+    earlier = Window.orderBy(F.col("hour_start").asc_nulls_last(), "source_file").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    marks = per_file.withColumn(
+        "_watermark", F.max("_file_max").over(earlier) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+    ).checkpoint(eager=True)
+    side = marks.select("source_file", "_watermark")
+    if marks.count() <= MAX_BROADCAST_FILES:
+        side = F.broadcast(side)
+    window_end = F.date_trunc("hour", "t") + F.expr("INTERVAL 1 HOUR")
+    late = events.join(side, "source_file").groupBy("source_file").agg(
+        F.count_if(window_end <= F.col("_watermark")).alias("n_beyond_watermark")
+    )
+    return marks.join(late, "source_file", "left").select(
+        "source_file",
+        "hour_start",
+        "n_events",
+        "n_timed",
+        F.coalesce("n_beyond_watermark", F.lit(0)).alias("n_beyond_watermark"),
+    )
+
+
+WATERMARK_LATE_AUDIT_SQL = f"""
+WITH e AS (SELECT source_file, {iso_instant_sql('created_at')} AS t FROM repo_events),
+f AS (
+  SELECT source_file, max(t) AS file_max, count(*) AS n_events, count(t) AS n_timed,
+         CASE WHEN regexp_matches(source_file, '{ARCHIVE_NAME}')
+              THEN strptime(regexp_extract(source_file, '{ARCHIVE_NAME}', 1), '%Y-%m-%d')
+                   + to_hours(CAST(regexp_extract(source_file, '{ARCHIVE_NAME}', 2) AS INTEGER)) END
+           AS hour_start
+  FROM e GROUP BY source_file),
+m AS (
+  SELECT *, max(file_max) OVER (ORDER BY hour_start ASC NULLS LAST, source_file
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - INTERVAL 12 HOUR AS watermark
+  FROM f)
+SELECT m.source_file, m.hour_start, m.n_events, m.n_timed,
+       count(*) FILTER (WHERE date_trunc('hour', e.t) + INTERVAL 1 HOUR <= m.watermark) AS n_beyond_watermark
+FROM m JOIN e USING (source_file)
+GROUP BY m.source_file, m.hour_start, m.n_events, m.n_timed
+"""

@@ -173,3 +173,9 @@ def test_missing_hours_are_recorded(spark, sf01, scratch_dir):
     record = {r["source_file"]: r["missing"]
               for r in spark.read.parquet(f"{events}_missing_hours/2015-01-03-2--2015-01-03-4").collect()}
     assert record == {"2015-01-03-2.json.gz": False, "2015-01-03-3.json.gz": True, "2015-01-03-4.json.gz": False}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_watermark_audit_matches_sql(spark, data_root, tables):
+    d = f"{data_root}/{tables}"
+    assert_same(jobs.watermark_late_audit(spark, d), d, jobs.WATERMARK_LATE_AUDIT_SQL)
