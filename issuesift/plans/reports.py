@@ -210,10 +210,29 @@ RANKED_REPORTS = (
 FULL_REPORTS = ("class_counts", "issue_state_counts", "event_type_counts")
 
 
+# Clean columns the reports group on; bodies, titles and ids are never read.
+REPORT_COLUMNS = (
+    "Actor_Login",
+    "Issue_CreatedAt",
+    "Label_Name",
+    "Label_URL",
+    "Issue_State",
+    "Issue_UpdatedAt",
+    "Repo_Name",
+    "Event_Type",
+    "Release_Author_Login",
+    "Release_Tag_Version",
+    "Forkee_Owner_Login",
+    "Forkee_Owner_repo_URL",
+    "Commits_Author_Name",
+)
+
+
 def report_events(raw: DataFrame) -> DataFrame:
-    """The shared table of the suite: the clean columns and the organisation."""
+    """The shared table of the suite: the clean columns the reports read, and
+    the organisation.  Issue bodies, the bulk of the events, are not stored."""
     return raw.select(
-        *[ev.clean_column(c) for c, _ in ev.CLEAN_PATHS],
+        *[ev.clean_column(c) for c in REPORT_COLUMNS],
         F.col("org.login").alias("Organisation_Login"),
     )
 
