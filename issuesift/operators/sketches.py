@@ -73,10 +73,12 @@ def heavy_hitters(
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _summaries(capacity), _SUMMARY
     )
+    # The merged summaries are small; checkpointing them lets the total and
+    # the keys be read without a second pass over the data.
     merged = (
         summaries.groupBy("kind", "key")
         .agg(F.sum("n").alias("n"), F.sum("dropped").alias("dropped"))
-        .cache()
+        .checkpoint(eager=True)
     )
     total = merged.filter(F.col("kind") == "total").agg(F.sum("n")).first()[0] or 0
     return merged.filter((F.col("kind") == "key") & (F.col("n") >= F.lit(threshold * total))).select(

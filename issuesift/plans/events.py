@@ -85,11 +85,16 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both figures come from one count: flattening keeps every row.
     """
     raw = read_repo_events(spark, tables_dir)
-    shape = pr.table_shape(raw, "raw").cache()
-    clean = shape.select(
-        F.lit("clean").alias("stage"), "n_rows", F.lit(len(CLEAN_COLUMNS)).alias("n_columns")
+    shape = pr.table_shape(raw, "raw")
+    both = F.array(
+        F.struct(F.col("stage"), F.col("n_rows"), F.col("n_columns")),
+        F.struct(
+            F.lit("clean").alias("stage"),
+            F.col("n_rows"),
+            F.lit(len(CLEAN_COLUMNS)).cast("int").alias("n_columns"),
+        ),
     )
-    return shape.unionByName(clean)
+    return shape.select(F.inline(both))
 
 
 TABLE_SHAPE_SQL = """
