@@ -11,7 +11,6 @@ probability of being toxic; the highest one is the text's score.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORD = re.compile(r"[^\W\d_]+")
-PREFIXES = (4, 5, 6)
+PREFIXES = (4, 5, 6, 7, 8)
 #: Words per chain; the chains of a text follow one another.
 CHAIN = 64
 #: Log-likelihood ratio from which a feature's link to toxic documents is no chance.
 EVIDENCE = 12.0
-STEPS = 60
+STEPS = 40
 
 
 def word_features(word: str) -> list[str]:
@@ -51,24 +50,23 @@ def marginals(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) -> tu
     """Forward-backward: each place's probability of being toxic, and the expected moves between states.
 
     `emission` holds the score of the toxic state at each place, the other state's is 0;
-    `moves` the 2 x 2 scores of one state after another.
+    `moves` the 2 x 2 scores of one state after another.  Both passes carry the odds of
+    the toxic state, one number per chain.
     """
-    n, step = len(emission), np.exp(moves)
-    local = np.stack([np.ones_like(emission), np.exp(np.clip(emission, -30, 30))], -1)
-    forward, backward = np.empty_like(local), np.ones_like(local)
-    state = np.full((n, 2), 0.5)
-    for t in range(CHAIN):
-        state = (state @ step if t else state) * local[:, t]
-        state /= state.sum(1, keepdims=True)
-        forward[:, t] = state
-    for t in range(CHAIN - 2, -1, -1):
-        after = (backward[:, t + 1] * np.where(filled[:, t + 1, None], local[:, t + 1], 1.0)) @ step.T
-        backward[:, t] = np.where(filled[:, t + 1, None], after / after.sum(1, keepdims=True), 1.0)
-    both = forward * backward
-    both /= both.sum(2, keepdims=True)
-    joint = forward[:, :-1, :, None] * step * (backward[:, 1:] * local[:, 1:])[:, :, None, :]
-    joint /= joint.sum((2, 3), keepdims=True)
-    return both[..., 1], (joint * filled[:, 1:, None, None]).sum((0, 1))
+    (stay, enter), (leave, remain) = np.exp(moves)
+    here = np.exp(np.clip(emission, -30, 30)).T
+    forward, backward = np.empty_like(here), np.ones_like(here)
+    forward[0] = here[0]
+    for t in range(1, CHAIN):
+        forward[t] = here[t] * (enter + remain * forward[t - 1]) / (stay + leave * forward[t - 1])
+    for t in range(CHAIN - 1, 0, -1):
+        after = here[t] * backward[t]
+        backward[t - 1] = np.where(filled[:, t], (leave + remain * after) / (stay + enter * after), 1.0)
+    odds = forward * backward
+    before, after = forward[:-1], here[1:] * backward[1:]
+    joint = np.stack([np.full_like(after, stay), enter * after, leave * before, remain * before * after])
+    joint *= filled[:, 1:].T / joint.sum(0)
+    return (odds / (1 + odds)).T, joint.sum((1, 2)).reshape(2, 2)
 
 
 @dataclass
@@ -102,21 +100,29 @@ class ToxicityModel:
         return np.split(found, np.cumsum(lengths)[:-1])
 
 
-def telling_features(documents: list[list[str]], toxic: np.ndarray) -> set[str]:
-    """Features that toxic documents contain far more often than their number explains."""
-    everywhere, in_toxic = Counter(), Counter()
+def telling_features(documents: list[np.ndarray], toxic: np.ndarray, owned: list[np.ndarray], number: int) -> np.ndarray:
+    """Which features toxic documents contain far more often than their number explains.
+
+    `documents` holds word codes, `owned` every word's feature codes.
+    """
+    everywhere, in_toxic = np.zeros(number), np.zeros(number)
     for words, bad in zip(documents, toxic):
-        found = {f for w in set(words) for f in word_features(w)}
-        everywhere.update(found)
-        if bad:
-            in_toxic.update(found)
-    share, telling = toxic.mean(), set()
-    for feature, k in in_toxic.items():
-        n = everywhere[feature]
-        ratio = k * np.log(k / (n * share)) + ((n - k) * np.log((n - k) / (n * (1 - share))) if n > k else 0.0)
-        if k > n * share and ratio >= EVIDENCE and k >= 0.9 * n:
-            telling.add(feature)
-    return telling
+        if len(words):
+            found = np.unique(np.concatenate([owned[w] for w in np.unique(words)]))
+            everywhere[found] += 1
+            in_toxic[found] += bad
+    share, clean = toxic.mean(), everywhere - in_toxic
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surplus = in_toxic * np.log(in_toxic / (everywhere * share))
+        deficit = np.where(clean > 0, clean * np.log(clean / (everywhere * (1 - share))), 0.0)
+    return (in_toxic >= 0.9 * everywhere) & (np.nan_to_num(surplus + deficit) >= EVIDENCE)
+
+
+def expectations(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`marginals` over many chains, a block at a time to bound memory."""
+    blocks = range(0, len(emission), 4096)
+    parts = [marginals(emission[i : i + 4096], filled[i : i + 4096], moves) for i in blocks]
+    return np.concatenate([p[0] for p in parts]), sum(p[1] for p in parts)
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
@@ -125,19 +131,19 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     Without toxic texts, or without clean ones, every word is taken to be clean.
     """
     bad = np.array(toxic, bool)
-    documents = [WORD.findall(t.lower()) for t in texts]
-    telling = telling_features(documents, bad) if bad.any() and not bad.all() else set()
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for d in documents for w in d))}
-    if not telling:
+    vocabulary: dict[str, int] = {}
+    documents = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
+    features: dict[str, int] = {}
+    owned = [np.array([features.setdefault(f, len(features)) for f in word_features(w)], np.int32) for w in vocabulary]
+    if bad.all() or not bad.any():
+        return ToxicityModel({}, -8.0, np.zeros((2, 2)))
+    telling = telling_features(documents, bad, owned, len(features))
+    if not telling.any():
         return ToxicityModel({}, -8.0, np.zeros((2, 2)))
-    listed = [word_features(w) for w in vocabulary]
-    common = {f for f, n in Counter(f for fs in listed for f in fs).items() if n > 1 or f in telling}
-    features = {f: i for i, f in enumerate(sorted(common))}
-    pairs = np.array([(i, features[f]) for i, fs in enumerate(listed) for f in fs if f in features])
-    is_toxic = np.array([any(f in telling for f in fs) for fs in listed])
-
-    codes = np.array([vocabulary[w] for d in documents for w in d])
-    lengths = np.array([len(d) for d in documents])
+
+    of_word, feature = np.repeat(np.arange(len(owned)), [len(o) for o in owned]), np.concatenate(owned)
+    is_toxic = np.bincount(of_word, telling[feature], len(owned)) > 0
+    codes, lengths = np.concatenate(documents), np.array([len(d) for d in documents])
     words, filled = chains(codes, lengths)
     labels = chains((is_toxic[codes] & np.repeat(bad, lengths)).astype(float), lengths)[0]
     seen_moves = np.zeros((2, 2))
@@ -146,13 +152,13 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     weights, bias, moves = np.zeros(len(features)), -3.0, np.zeros((2, 2))
     speed = np.zeros(len(features) + 5)
     for _ in range(STEPS):
-        emission = np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(vocabulary)) + bias
-        expected, expected_moves = marginals(emission[words], filled, moves)
+        emission = np.bincount(of_word, weights[feature], len(owned)) + bias
+        expected, expected_moves = expectations(emission[words], filled, moves)
         missing = np.where(filled, labels - expected, 0.0)
-        by_word = np.bincount(words.ravel(), missing.ravel(), len(vocabulary))
+        by_word = np.bincount(words.ravel(), missing.ravel(), len(owned))
         slope = np.concatenate(
             [
-                np.bincount(pairs[:, 1], by_word[pairs[:, 0]], len(features)) - 0.1 * weights,
+                np.bincount(feature, by_word[of_word], len(features)) - 0.1 * weights,
                 [missing.sum() - 0.1 * bias],
                 (seen_moves - expected_moves).ravel() - 0.1 * moves.ravel(),
             ]
@@ -160,11 +166,11 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         speed += slope**2
         change = 0.8 * slope / np.sqrt(speed + 1e-8)
         weights, bias, moves = weights + change[:-5], bias + change[-5], moves + change[-4:].reshape(2, 2)
-    kept = {f: float(weights[i]) for f, i in features.items() if abs(weights[i]) > 1e-3}
+    kept = {f: float(weights[i]) for f, i in features.items() if abs(weights[i]) > 0.01}
     return ToxicityModel(kept, float(bias), moves)
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_documents: int = 6000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_documents: int = 2500) -> ToxicityModel:
     """A model from labelled documents: at most about `most_documents`, drawn by a hash of their ids.
 
     `usable` is a condition on `doc_id` that a document must meet to be learned from.
@@ -193,7 +199,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
             if not len(part):
                 continue
             texts = [t or "" for t in part.column(text).to_pylist()]
-            found = model.tag(texts)
+            found = [p for i in range(0, len(texts), 500) for p in model.tag(texts[i : i + 500])]
             scores = pa.array([float(p.max()) if len(p) else 0.0 for p in found])
             places = [
                 [{"start": m.start(), "end": m.end()} for m, q in zip(WORD.finditer(t), p) if q >= 0.5]
