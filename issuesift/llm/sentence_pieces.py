@@ -13,7 +13,9 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,22 +101,26 @@ def encode(docs: DataFrame, model: bytes, dictionary_words: int = 100_000) -> Da
     """
     spark = docs.sparkSession
     known = encode_words(frequent_words(docs, dictionary_words), piece_table(spark, model)).filter("ids is not null")
-    dictionary = spark.sparkContext.broadcast({r.word: r.ids for r in known.toLocalIterator()})
+    dictionary = spark.sparkContext.broadcast({r.word: np.array(r.ids, "<i4").tobytes() for r in known.collect()})
 
-    def rare(words: list[str]) -> list[list[int]]:
+    def rare(words: list[str]) -> Iterator[bytes]:
         """A word after a line feed or tab has no space in front; a line feed keeps the encoder from adding one."""
-        texts = [w[1:].replace(SPACE, " ") if w[0] == SPACE else "\n" + w for w in words]
-        found = load(model).encode(texts, num_threads=1)
-        return [f if w[0] == SPACE and len(w) > 1 else load(model).encode("\n")[:1] if w == SPACE else f[2:] for w, f in zip(words, found)]
+        texts = [w[1:].replace(SPACE, " ") if w[0] == SPACE and w != SPACE else "\n" + w for w in words]
+        for word, ids in zip(words, load(model).encode(texts, num_threads=1)):
+            yield np.array(ids if word[0] == SPACE and word != SPACE else ids[2:], "<i4").tobytes()
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ids(texts: list[str | None]) -> pa.ListArray:
         split, table = re.compile(WORD).findall, dictionary.value
-        for part in parts:
-            texts = [split(SPACE + t.replace(" ", SPACE)) if t else [] for t in part.column("text").to_pylist()]
-            unknown = sorted({w for words in texts for w in words if w not in table})
-            own = dict(zip(unknown, rare(unknown))) if unknown else {}
-            ids = [[i for w in words for i in (table[w] if w in table else own[w])] for words in texts]
-            yield part.append_column("piece_ids", pa.array(ids, pa.list_(pa.int32())))
+        known = [split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        unknown = list(set().union(*known).difference(table))
+        lookup = (table | dict(zip(unknown, rare(unknown)))).__getitem__ if unknown else table.__getitem__
+        found = [b"".join(map(lookup, words)) for words in known]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(parts):
+            yield part.append_column("piece_ids", ids(part.column("text").to_pylist()))
 
     rows = docs.drop("piece_ids").withColumn("text", F.col("text").cast("string"))
     return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, *T.StructType.fromDDL("piece_ids array<int>").fields]))
@@ -131,10 +137,25 @@ def decode(rows: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "d
         m = load(model)
         silent = lambda i: m.is_control(i) or m.is_unknown(i)
         piece = lambda i: bytes([int(m.id_to_piece(i)[3:5], 16)]) if m.is_byte(i) else m.id_to_piece(i).replace(SPACE, " ").encode()
-        table = [b"" if silent(i) else piece(i) for i in range(m.get_piece_size())]
-        for part in parts:
-            texts = [b"".join([table[i] for i in x or ()])[1:].decode(errors="replace") for x in part.column(ids).to_pylist()]
-            yield part.append_column(text, pa.array(texts, pa.string()))
+        table = pa.array([b"" if silent(i) else piece(i) for i in range(m.get_piece_size())], pa.binary())
+        for part in small_batches(parts):
+            lists = pc.fill_null(part.column(ids), pa.scalar([], part.column(ids).type))
+            pieces = pc.fill_null(table.take(lists.flatten()), b"")
+            joined = pc.binary_join(pa.ListArray.from_arrays(offsets(lists), pieces), b"")
+            yield part.append_column(text, pa.array([t[1:].decode(errors="replace") for t in joined.to_pylist()], pa.string()))
 
     rows = rows.drop(text)
     return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, T.StructField(text, T.StringType())]))
+
+
+def small_batches(parts: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose words fit in little memory."""
+    for part in parts:
+        for start in range(0, len(part), rows):
+            yield part.slice(start, rows)
+
+
+def offsets(lists: pa.ListArray) -> pa.Array:
+    """Where each list starts in the flattened values."""
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    return pa.array(np.cumsum([0, *sizes]), pa.int32())
