@@ -109,18 +109,21 @@ def encode(docs: DataFrame, model: bytes, dictionary_words: int = 100_000) -> Da
         for word, ids in zip(words, load(model).encode(texts, num_threads=1)):
             yield np.array(ids if word[0] == SPACE and word != SPACE else ids[2:], "<i4").tobytes()
 
-    def ids(texts: list[str | None]) -> pa.ListArray:
-        split, table = re.compile(WORD).findall, dictionary.value
+    def ids(texts: list[str | None], table: dict[str, bytes]) -> pa.ListArray:
+        split = re.compile(WORD).findall
         known = [split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         unknown = list(set().union(*known).difference(table))
-        lookup = (table | dict(zip(unknown, rare(unknown)))).__getitem__ if unknown else table.__getitem__
-        found = [b"".join(map(lookup, words)) for words in known]
+        table.update(zip(unknown, rare(unknown)))
+        found = [b"".join(map(table.__getitem__, words)) for words in known]
+        for word in unknown:
+            del table[word]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = dict(dictionary.value)
         for part in small_batches(parts):
-            yield part.append_column("piece_ids", ids(part.column("text").to_pylist()))
+            yield part.append_column("piece_ids", ids(part.column("text").to_pylist(), table))
 
     rows = docs.drop("piece_ids").withColumn("text", F.col("text").cast("string"))
     return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, *T.StructType.fromDDL("piece_ids array<int>").fields]))
