@@ -25,8 +25,8 @@ def approx_distinct_actors_per_event_type(spark: SparkSession, tables_dir: str)
 def approx_top_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories holding at least one percent of all events, with estimated counts.
 
-    One pass over the events: each task keeps a bounded summary of its most
-    frequent repositories, and the summaries are merged.
+    One pass over the events: each task keeps a bounded sketch of its most
+    frequent repositories, and the sketches are merged.
     """
     events = read_repo_events(spark, tables_dir).select(F.col("repo.name").alias("Repo_Name"))
     hot = sk.heavy_hitters(events, "Repo_Name", min_share=0.01, max_share_missed=0.005, rel_error=0.05)

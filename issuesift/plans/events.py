@@ -19,7 +19,7 @@ from issuesift.plans.sqlparts import (
     label_code_sql,
 )
 from issuesift.schema import CLEAN_COLUMNS, RAW_COLUMNS
-from issuesift.session import work_path
+from issuesift.session import run_path, work_path
 from issuesift.sources.tables import read_repo_events, read_training_export
 from issuesift.sources.training import read_training_table, write_training_table
 
@@ -31,7 +31,7 @@ def build_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     typing run once however many reports follow.
     """
     clean = ev.clean_events(read_repo_events(spark, tables_dir))
-    path = work_path(spark, "clean_events", tables_dir)
+    path = run_path(spark, "clean_events")
     clean.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from issuesift.functions.hours import (
     ARCHIVE_NAME,
@@ -23,7 +24,7 @@ from issuesift.functions.hours import (
     hour_range,
 )
 from issuesift.schema import ARCHIVE_EVENT
-from issuesift.session import spread_to_cores, work_path
+from issuesift.session import run_path, spread_to_cores, work_path
 from issuesift.functions.values import iso_instant
 from issuesift.plans.sqlparts import iso_instant_sql
 from issuesift.sources import archives as ar
@@ -100,16 +101,22 @@ def load_archive_hours(
         events = classified.filter(F.col("kind") == "event").select(
             "event.*", "source_file", "line_no"
         )
-        ar.write_hours(events, events_path)
+        ar.write_hours(events, events_path, names)
         bad = classified.filter(F.col("kind") == "malformed").select(
             "source_file", "line_no", "line"
         )
-        ar.write_hours(bad, quarantine_path)
+        ar.write_hours(bad, quarantine_path, names)
     finally:
         classified.unpersist()
     return missing
 
 
+def read_loaded_events(spark: SparkSession, events_path: str) -> DataFrame:
+    """The events that `load_archive_hours` has written to a table."""
+    position = T.StructType.fromDDL("source_file string, line_no long")
+    return ar.read_hours(spark, events_path, T.StructType([*ARCHIVE_EVENT.fields, *position.fields]))
+
+
 def ingest_columns() -> list:
     """The typed columns an ingest run reports for each loaded event."""
     return [
@@ -138,10 +145,10 @@ def ingest_hourly_archives(
     Missing hours are named in the log, or fail the job without
     `skip_missing`; malformed lines are quarantined beside the table.
     """
-    base = work_path(spark, "raw_events", tables_dir)
+    base = run_path(spark, "raw_events")
     lines = read_archive_lines(spark, tables_dir)
     load_archive_hours(lines, f"{base}/events", f"{base}/quarantine", start, end, skip_missing)
-    loaded = spark.read.parquet(f"{base}/events")
+    loaded = read_loaded_events(spark, f"{base}/events")
     # Filter on the partition column, so only the range's hour folders are listed and read.
     hours = [h.strftime("%Y-%m-%d-%H") for h in hour_range(start, end)]
     return loaded.filter(F.col("archive_hour").isin(hours)).select(*ingest_columns())
@@ -230,7 +237,7 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
     The quarantine table is written beside the raw events table.
     """
     lines = ar.archive_files_only(read_archive_lines(spark, tables_dir))
-    path = work_path(spark, "raw_events", tables_dir) + "/quarantine_all"
+    path = run_path(spark, "raw_events") + "/quarantine_all"
     ar.malformed_lines(lines).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -379,10 +386,6 @@ FROM (SELECT source_file, CAST(line AS JSON) AS j FROM archive_lines
 """
 
 
-# Largest number of archive files whose watermark table is broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
-
 def watermark_late_audit(spark: SparkSession, tables_dir: str, delay_hours: int = 12) -> DataFrame:
     """Per archive file: events a stream with a `delay_hours` watermark would drop.
 
@@ -390,8 +393,8 @@ def watermark_late_audit(spark: SparkSession, tables_dir: str, delay_hours: int
     watermark when a file arrives is the latest event time of all earlier
     files minus the delay; an event is beyond it when its hourly window ended
     at or before that watermark.  Per-file maxima are one row per file, so the
-    running maximum is a window over that small table, which is broadcast
-    back to the events when the file count allows.
+    running maximum is a window over that small table, which is joined back to
+    the events.
     """
     events = read_repo_events(spark, tables_dir).select(
         "source_file", iso_instant("created_at").alias("t")
@@ -408,8 +411,6 @@ def watermark_late_audit(spark: SparkSession, tables_dir: str, delay_hours: int
         "_watermark", F.max("_file_max").over(earlier) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
     ).checkpoint(eager=True)
     side = marks.select("source_file", "_watermark")
-    if marks.count() <= MAX_BROADCAST_FILES:
-        side = F.broadcast(side)
     window_end = F.date_trunc("hour", "t") + F.expr("INTERVAL 1 HOUR")
     late = events.join(side, "source_file").groupBy("source_file").agg(
         F.count_if(window_end <= F.col("_watermark")).alias("n_beyond_watermark")

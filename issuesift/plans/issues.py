@@ -52,7 +52,7 @@ def latest_issue_state(raw: DataFrame, with_body: bool = False) -> DataFrame:
             F.col("payload.issue.title").alias("title"),
             F.col("payload.issue.labels.name").alias("labels"),
             iso_instant("payload.issue.updated_at").alias("Issue_UpdatedAt"),
-            F.col("payload.issue.body").alias("body"),
+            *([F.col("payload.issue.body").alias("body")] if with_body else []),
         ).alias("v"),
     )
     latest = issues.groupBy("Issue_ID").agg(

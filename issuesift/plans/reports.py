@@ -18,7 +18,7 @@ from issuesift.operators import events as ev
 from issuesift.operators import labels as lb
 from issuesift.operators import reports as rp
 from issuesift.plans.sqlparts import classify_sql, iso_instant_sql
-from issuesift.session import checkpoint_root, work_path
+from issuesift.session import checkpoint_root, run_path
 from issuesift.sources.tables import read_repo_events
 
 
@@ -332,6 +332,6 @@ def report_suite(events: DataFrame, k: int = 10) -> DataFrame:
 def activity_report_suite(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Store the shared clean events once, then compute all thirteen reports from it."""
     checkpoint_root(spark)
-    path = work_path(spark, "report_events", tables_dir)
+    path = run_path(spark, "report_events")
     report_events(read_repo_events(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return report_suite(spark.read.parquet(path), k)

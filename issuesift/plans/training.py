@@ -24,16 +24,16 @@ from issuesift.models import svm
 from issuesift.plans.sqlparts import NB_FIT_SQL as _NB_FIT_SQL
 from issuesift.plans.sqlparts import text_sql as _text_sql
 from issuesift.plans.sqlparts import tokens_sql as _tokens_sql
-from issuesift.session import spread_to_cores, work_path
+from issuesift.session import run_path, spread_to_cores
 from issuesift.sources.tables import read_new_issues, read_training_export
 from issuesift.sources.training import export_times_to_timestamps
 
 SEED = 42
 TEST_SHARE = 0.2
-# Vocabulary bound allowed for the random forest: terms in at least two
-# documents, at most fifty thousand of them.
-FOREST_MIN_DF = 2
-FOREST_MAX_TERMS = 50_000
+# Labelled rows, at most about this many, that the SVM and the random forest are
+# fitted on; drawn by a hash of the row.  Their vocabulary and all of their passes
+# grow with these rows.  Naive Bayes has no such bound.
+MAX_FITTING_ROWS = 1_000_000
 
 
 def read_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def prepared_documents(
     key = issue_key() if by_issue else row_key()
     docs = ft.prepare_documents(rows, text_cols, key, SEED, TEST_SHARE)
     name = "documents_" + "_".join(text_cols) + ("_by_issue" if by_issue else "_by_row")
-    path = work_path(spark, name, tables_dir)
+    path = run_path(spark, name)
     docs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -258,18 +258,24 @@ def naive_bayes_predictions(docs: DataFrame) -> DataFrame:
     return _labelled(nb.predict(model, test, "row_id", ("label",)))
 
 
-def linear_svm_predictions(docs: DataFrame, max_terms: int | None = None) -> DataFrame:
+def fitting_rows(train: DataFrame, most: int = MAX_FITTING_ROWS) -> DataFrame:
+    """The rows that a vector model is fitted on: all, or a repeatable draw of about `most`."""
+    share = most / max(train.count(), 1)
+    return train if share >= 1 else train.filter(F.pmod(F.xxhash64("tokens", "label_code"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def linear_svm_predictions(docs: DataFrame) -> DataFrame:
     """One-vs-one linear SVM over the training side's vocabulary."""
-    train = docs.filter(~F.col("is_test"))
-    terms = ft.vocabulary_terms(ft.sorted_terms(train, 1, max_terms))
+    train = fitting_rows(docs.filter(~F.col("is_test")))
+    terms = ft.vocabulary_terms(train)
     model = svm.fit_linear_svm(train, ft.count_vectorizer(terms))
     return _labelled(svm.predict(model, docs.filter(F.col("is_test")), ("row_id", "label")))
 
 
 def random_forest_predictions(docs: DataFrame) -> DataFrame:
-    """Random forest over the capped training-side vocabulary."""
-    train = docs.filter(~F.col("is_test"))
-    terms = ft.vocabulary_terms(ft.sorted_terms(train, FOREST_MIN_DF, FOREST_MAX_TERMS))
+    """Random forest over the training side's vocabulary."""
+    train = fitting_rows(docs.filter(~F.col("is_test")))
+    terms = ft.vocabulary_terms(train)
     vectorizer = ft.count_vectorizer(terms)
     vectors = spread_to_cores(vectorizer.transform(train.select("label_code", "tokens"))).cache()
     try:
@@ -305,7 +311,7 @@ def evaluate(
     predictions = PREDICTORS[model](docs).cache()
     try:
         name = name or model
-        base = work_path(spark, f"evaluation_{name}", tables_dir)
+        base = run_path(spark, f"evaluation_{name}")
         ev.accuracy(predictions, name, n_train).write.mode("overwrite").parquet(f"{base}/accuracy")
         ev.confusion_matrix(predictions).write.mode("overwrite").parquet(f"{base}/confusion")
     finally:
@@ -396,7 +402,7 @@ def label_new_issues_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFr
     The fitted model (its term table is the vocabulary) is saved for reuse.
     """
     model = nb.fit_naive_bayes(_stored_documents(spark, tables_dir))
-    path = work_path(spark, "models/naive_bayes", tables_dir)
+    path = run_path(spark, "models/naive_bayes")
     model.save(path)
     model = nb.load_naive_bayes(spark, path)
     pred = nb.predict(model, _issues_to_label(spark, tables_dir), "issue_id")
@@ -427,10 +433,10 @@ def label_new_issues_linear_svm(spark: SparkSession, tables_dir: str) -> DataFra
 
     The vectorizer (vocabulary) and the pairwise models are saved for reuse.
     """
-    train = _stored_documents(spark, tables_dir)
-    terms = ft.vocabulary_terms(ft.sorted_terms(train))
+    train = fitting_rows(_stored_documents(spark, tables_dir))
+    terms = ft.vocabulary_terms(train)
     model = svm.fit_linear_svm(train, ft.count_vectorizer(terms))
-    model.save(work_path(spark, "models/linear_svm", tables_dir))
+    model.save(run_path(spark, "models/linear_svm"))
     pred = svm.predict(model, _issues_to_label(spark, tables_dir), ("issue_id",))
     return pred.select("issue_id", code_to_label("predicted_code").alias("predicted"))
 
@@ -440,15 +446,15 @@ def label_new_issues_random_forest(spark: SparkSession, tables_dir: str) -> Data
 
     The vectorizer (vocabulary) and the forest are saved for reuse.
     """
-    train = _stored_documents(spark, tables_dir)
-    terms = ft.vocabulary_terms(ft.sorted_terms(train, FOREST_MIN_DF, FOREST_MAX_TERMS))
+    train = fitting_rows(_stored_documents(spark, tables_dir))
+    terms = ft.vocabulary_terms(train)
     vectorizer = ft.count_vectorizer(terms)
     vectors = spread_to_cores(vectorizer.transform(train.select("label_code", "tokens"))).cache()
     try:
         model = forest.fit_random_forest(vectors)
     finally:
         vectors.unpersist()
-    base = work_path(spark, "models/random_forest", tables_dir)
+    base = run_path(spark, "models/random_forest")
     vectorizer.write().overwrite().save(f"{base}/vectorizer")
     model.write().overwrite().save(f"{base}/forest")
     scored = model.setPredictionCol("_pred").transform(

@@ -15,17 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
 def pin_utc(spark: SparkSession) -> None:
     """Render and parse zone-less times as UTC in this session."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
@@ -65,6 +58,11 @@ def work_path(spark: SparkSession, job: str, source: str | None = None) -> str:
     return "/".join(parts)
 
 
+def run_path(spark: SparkSession, job: str) -> str:
+    """A folder of this run alone, so that no later run changes a result still in use."""
+    return work_path(spark, f"{job}/{uuid.uuid4().hex}")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")

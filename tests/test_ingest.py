@@ -76,10 +76,10 @@ def test_reload_replaces_only_its_hours(spark, sf01, scratch_dir):
     lines = read_archive_lines(spark, sf01)
     events, bad = f"{scratch_dir}/events", f"{scratch_dir}/bad"
     jobs.load_archive_hours(lines, events, bad, jobs.SPAN_START, jobs.SPAN_END, skip_missing=True)
-    first = spark.read.parquet(events).groupBy("source_file").count().collect()
+    first = jobs.read_loaded_events(spark, events).groupBy("source_file").count().collect()
     for _ in range(2):
         jobs.load_archive_hours(lines, events, bad, "2015-01-02-0", "2015-01-03-0")
-    again = spark.read.parquet(events).groupBy("source_file").count().collect()
+    again = jobs.read_loaded_events(spark, events).groupBy("source_file").count().collect()
     assert sorted(first) == sorted(again)
 
 
@@ -179,3 +179,37 @@ def test_missing_hours_are_recorded(spark, sf01, scratch_dir):
 def test_watermark_audit_matches_sql(spark, data_root, tables):
     d = f"{data_root}/{tables}"
     assert_same(jobs.watermark_late_audit(spark, d), d, jobs.WATERMARK_LATE_AUDIT_SQL)
+
+
+# Made-up archive lines for the loading tests below.
+LINES = "source_file string, line_no long, line string"
+HOUR = "2015-01-01-0.json.gz"
+
+
+def _load(spark, rows, folder):
+    jobs.load_archive_hours(
+        spark.createDataFrame(rows, LINES), f"{folder}/events", f"{folder}/bad", "2015-01-01-0", "2015-01-01-1", skip_missing=True
+    )
+    return [r["id"] for r in jobs.read_loaded_events(spark, f"{folder}/events").collect()]
+
+
+def test_reload_empties_an_hour_without_valid_events(spark, scratch_dir):
+    assert _load(spark, [(HOUR, 1, '{"id":"1"}')], scratch_dir) == ["1"]
+    assert _load(spark, [(HOUR, 1, '{"id":')], scratch_dir) == []
+
+
+def test_reload_empties_an_hour_whose_archive_is_gone(spark, scratch_dir):
+    assert _load(spark, [(HOUR, 1, '{"id":"1"}')], scratch_dir) == ["1"]
+    assert _load(spark, [("2015-01-01-5.json.gz", 1, '{"id":"2"}')], scratch_dir) == []
+
+
+def test_repeated_keys_are_valid_and_the_last_value_counts(spark):
+    df = spark.createDataFrame([(HOUR, 1, '{"id":"1","id":"2"}')], LINES)
+    assert [r["id"] for r in ar.parse_events(df).collect()] == ["2"]
+    assert ar.malformed_lines(df).count() == 0
+
+
+def test_earlier_results_stay_readable(spark, sf01):
+    first = jobs.quarantine_malformed_lines(spark, sf01)
+    second = jobs.quarantine_malformed_lines(spark, sf01)
+    assert first.count() == second.count() > 0
