@@ -14,17 +14,13 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuesift.functions.keywords import CLASSES, label_code
+from issuesift.functions.keywords import label_code
 from issuesift.functions.text import TRAINING_TEXT, assemble_text, tokenize
 
 # Key of a stored training row when no event key is kept: the issue, its
 # update time, the actor and the label name.
 ROW_KEY = ("Issue_ID", "Issue_UpdatedAt", "Actor_Login", "issues")
 
-# A vocabulary larger than this is refused for MLlib vectors, whose
-# vocabulary is a driver-side array broadcast to every task; cap it first.
-MAX_VECTOR_TERMS = 2_000_000
-
 
 def split_is_test(key: Sequence[str | Column], seed: int = 42, test_share: float = 0.2) -> Column:
     """True for test rows: a fixed function of the seed and the key columns.
@@ -141,34 +137,15 @@ def fit_capped_vocabulary(docs: DataFrame, min_df: int = 2, max_terms: int = 50_
     return kept.select("term", index.cast("int").alias("term_index"), "doc_count")
 
 
-def sorted_terms(docs: DataFrame, min_df: int = 1, max_terms: int | None = None) -> DataFrame:
-    """Terms of the documents for a vectorizer, optionally capped.
+def vocabulary_terms(docs: DataFrame) -> list[str]:
+    """Every distinct term of the documents, sorted.
 
-    Uncapped, it is the distinct terms (numbered later, in term order, by
-    `vocabulary_terms`); capped, it is `fit_capped_vocabulary`.
+    MLlib's vectors need the vocabulary on the driver, so the number of labelled rows
+    that a vector model is fitted on bounds it (see `plans.training.fitting_rows`).
     """
-    if max_terms is None and min_df <= 1:
-        return document_frequencies(docs)
-    return fit_capped_vocabulary(docs, min_df, max_terms or MAX_VECTOR_TERMS)
-
-
-def vocabulary_terms(vocabulary: DataFrame, max_terms: int = MAX_VECTOR_TERMS) -> list[str]:
-    """The vocabulary's terms in index order, refusing one too large for the driver."""
-    size = vocabulary.count()
-    if size > max_terms:
-        raise ValueError(
-            f"vocabulary of {size} terms exceeds {max_terms}; fit a capped vocabulary"
-        )
-    order = "term_index" if "term_index" in vocabulary.columns else "term"
-    rows = vocabulary.orderBy(order).select("term").collect()
-    return [r["term"] for r in rows]
+    return [r["term"] for r in document_frequencies(docs).select("term").orderBy("term").collect()]
 
 
 def count_vectorizer(terms: list[str], input_col: str = "tokens", output_col: str = "features") -> CountVectorizerModel:
     """Raw term counts over a fixed vocabulary; unknown terms are ignored."""
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
-
-
-def class_names() -> tuple[str, ...]:
-    """Class names in code order."""
-    return CLASSES

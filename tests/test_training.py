@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from issuesift.functions.text import tokenize
 from issuesift.models import features as ft
 from issuesift.models import naive_bayes as nb
+from issuesift.models import svm
 from issuesift.plans import training as jobs
 from sqlcheck import assert_same
 
@@ -134,3 +135,14 @@ def test_vocabulary_has_no_test_only_term(spark, sf01):
     test_terms = {t for r in docs.filter("is_test").select("tokens").collect() for t in r["tokens"]}
     assert vocab == train_terms
     assert test_terms - train_terms and not (vocab & (test_terms - train_terms))
+
+
+def test_svm_fits_converge_and_no_term_is_dropped(spark):
+    # Made-up documents; every class has a word of its own and one word occurs once.
+    rows = [(c, [f"word{c}", "shared", f"n{i % 7}"]) for i in range(60) for c in range(3)] + [(0, ["once", "word0"])]
+    docs = spark.createDataFrame(rows, "label_code int, tokens array<string>").withColumn("row_id", F.monotonically_increasing_id())
+    terms = ft.vocabulary_terms(docs)
+    assert "once" in terms and terms == sorted(terms)
+    model = svm.fit_linear_svm(docs, ft.count_vectorizer(terms))
+    assert len(model.pairs) == 3
+    assert all(m.summary().totalIterations < 10_000 for m in model.pairs.values())
