@@ -56,20 +56,9 @@ def duplicate_rows(df: DataFrame, show: Sequence[str]) -> DataFrame:
     Rows are equal when every column, nested fields included, is equal; nulls
     equal nulls and arrays compare element by element.  Nothing is removed.
 
-    Grouping on whole rows would shuffle every row in full.  Instead a 64-bit
-    fingerprint of each row is counted first, a shuffle of a few bytes per row;
-    only rows whose fingerprint repeats are then grouped exactly.  A
-    fingerprint collision only adds candidates, so the result stays exact.
+    Rows are grouped by the shown columns and the SHA-256 of the whole row, so
+    only about a hundred bytes per row are shuffled, however wide the rows are.
     """
-    cols = df.columns
-    fingerprinted = df.withColumn("_fp", F.xxhash64(*cols))
-    repeated = (
-        fingerprinted.select("_fp")
-        .groupBy("_fp")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select("_fp")
-    )
-    candidates = fingerprinted.join(repeated, "_fp", "left_semi").drop("_fp")
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
+    whole = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    groups = df.groupBy(*show, F.sha2(whole, 256).alias("_row")).agg(F.count(F.lit(1)).alias("count"))
     return groups.filter(F.col("count") > 1).select(*show, "count")

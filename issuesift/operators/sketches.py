@@ -4,56 +4,22 @@ Distinct counts use HyperLogLog++ (`approx_count_distinct`), whose state per
 group is a fixed few kilobytes however many values it sees and merges
 across tasks.
 
-Heavy hitters use mergeable frequent-item summaries.  Each task counts the
-keys of its own rows and keeps only its `capacity` most frequent keys plus
-its row total, so what leaves a task is bounded whatever the data.  Summing
-the kept counts per key gives an estimate that is never above the true count
-and falls short by at most the sum, over tasks, of the largest count a task
-dropped; that is at most N / capacity for N rows.  With `capacity` chosen
-from the thresholds, every key above the upper share is reported, no key
-below the lower share is, and reported counts are within the stated error.
+Heavy hitters use Spark's frequent-item sketch (`approx_top_k`), a fixed number of
+counters however many keys there are, merged across tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY = "kind string, key string, n long, dropped long"
-
-
 def approx_distinct(df: DataFrame, keys: list[str], value: str, name: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null `value`s per group, as a double."""
     return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
 
 
-def _summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            keys = batch["key"]
-            rows += len(keys)
-            vc = keys.value_counts(dropna=False)
-            counts = counts.add(vc, fill_value=0) if len(counts) else vc.astype("int64")
-        if rows == 0:
-            return
-        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:capacity]
-        dropped = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        keys_out = [None if (isinstance(k, float) and math.isnan(k)) else k for k in kept.index]
-        yield pd.DataFrame(
-            {"kind": "key", "key": keys_out, "n": kept.values.astype("int64"), "dropped": 0}
-        )
-        yield pd.DataFrame({"kind": ["total"], "key": [None], "n": [rows], "dropped": [dropped]})
-
-    return summarize
-
-
 def heavy_hitters(
     df: DataFrame, key: str, min_share: float = 0.01, max_share_missed: float = 0.005, rel_error: float = 0.05
 ) -> DataFrame:
@@ -64,23 +30,17 @@ def heavy_hitters(
     """
     if not 0 < max_share_missed < min_share < 1:
         raise ValueError("need 0 < max_share_missed < min_share < 1")
-    # Report keys whose estimate reaches the midpoint of the two shares.  The
-    # shortfall, at most N / capacity, must keep every key at `min_share` above
-    # it and stay within `rel_error` of any key that reaches it.
+    # Report keys whose estimate reaches the midpoint of the two shares.  An estimate is
+    # off by at most 3.5 N / counters for N rows; that must keep every key at `min_share`
+    # above the midpoint and stay within `rel_error` of any key that reaches it.
     threshold = (min_share + max_share_missed) / 2
     slack = min(rel_error * threshold, (min_share - max_share_missed) / 2)
-    capacity = math.ceil(1 / slack)
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _summaries(capacity), _SUMMARY
-    )
-    # The merged summaries are small; checkpointing them lets the total and
-    # the keys be read without a second pass over the data.
-    merged = (
-        summaries.groupBy("kind", "key")
-        .agg(F.sum("n").alias("n"), F.sum("dropped").alias("dropped"))
-        .checkpoint(eager=True)
-    )
-    total = merged.filter(F.col("kind") == "total").agg(F.sum("n")).first()[0] or 0
-    return merged.filter((F.col("kind") == "key") & (F.col("n") >= F.lit(threshold * total))).select(
-        "key", F.col("n").cast("double").alias("approx_count")
+    counters = 1 << math.ceil(math.log2(3.5 / slack))
+    keys = df.select(F.col(key).cast("string").alias("key"))
+    most = F.expr(f"approx_top_k(key, {math.ceil(1 / threshold) + 1}, {counters})")
+    found = keys.agg(most.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (
+        found.select("total", F.inline("top"))
+        .filter(F.col("count") >= F.lit(threshold) * F.col("total"))
+        .select(F.col("item").alias("key"), F.col("count").cast("double").alias("approx_count"))
     )
