@@ -7,13 +7,11 @@ checkpoint folder and read again as the next stage's documents.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuesift.llm import jobs, mixing, secret_scan, sentence_pieces, simhash, toxicity
-from issuesift.session import work_path
+from issuesift.session import run_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -22,11 +20,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.filter(F.col("toxicity") < jobs.TOXIC_FROM).select(docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every row as a struct `document` with a number `row` of its own, whatever its id.
+
+    The numbers are stored with the rows, so a task that runs again finds the same ones.
+    """
+    stored = run_path(spark, "corpus_pipeline/numbered")
+    docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Repeated rows are duplicates too.  A row without an id stays only if its whole group
+    has none.
+    """
+    rows = numbered(spark, docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    own = F.col("document.doc_id")
+    members = rows.select("row", F.struct(own.isNull(), own, F.col("row").alias("row")).alias("member")).join(groups, "row")
+    kept = members.groupBy("component_id").agg(F.min("member").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,9 +56,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Texts stay whole: a document of which the mix takes a part is taken once more.
     """
-    mix = mixing.mix(docs).filter("taken > 0")
-    copies = mix.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    return docs.join(copies.select("doc_id"), "doc_id").select(docs.columns)
+    rows = numbered(spark, docs)
+    mix = mixing.mix(rows.select(F.col("row").alias("doc_id"), "document.text", "document.source")).filter("taken > 0")
+    copies = mix.select(F.col("doc_id").alias("row"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    taken = rows.join(copies, "row").select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return taken.select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,7 +81,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The result of the last stage over the documents of `tables_dir`."""
     docs = jobs.read_table(spark, tables_dir, "documents")
-    folder = work_path(spark, f"corpus_pipeline/{uuid.uuid4().hex}")
+    folder = run_path(spark, "corpus_pipeline")
     for number, (_, stage) in enumerate(STAGES):
         stored = f"{folder}/{number}"
         stage(spark, docs, tables_dir).write.parquet(stored)
