@@ -11,7 +11,6 @@ import math
 import os
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from issuesift.functions.hours import (
     hour_range,
 )
 from issuesift.schema import ARCHIVE_EVENT
-from issuesift.session import run_path, spread_to_cores, work_path
+from issuesift.session import run_path, work_path
 from issuesift.functions.values import iso_instant
 from issuesift.plans.sqlparts import iso_instant_sql
 from issuesift.sources import archives as ar
@@ -90,24 +89,16 @@ def load_archive_hours(
     archive hour; loading an hour replaces that hour's partition and leaves
     the others untouched, so reruns never duplicate events.  Malformed lines
     go to the quarantine table beside it, with file and line number, and the
-    requested hours with a flag for those without an archive to a third.
+    requested hours with a flag for those without an archive to a third.  The
+    lines are read once per table instead of being held in between.
     Returns the names of missing hours (empty when none).
     """
     names, missing = check_hours(lines, start, end, skip_missing)
     record_missing(lines.sparkSession, f"{events_path.rstrip('/')}_missing_hours", names, missing)
-    selected = spread_to_cores(ar.select_files(lines, names), "source_file")
-    classified = ar.classify_lines(selected, ARCHIVE_EVENT).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events = classified.filter(F.col("kind") == "event").select(
-            "event.*", "source_file", "line_no"
-        )
-        ar.write_hours(events, events_path, names)
-        bad = classified.filter(F.col("kind") == "malformed").select(
-            "source_file", "line_no", "line"
-        )
-        ar.write_hours(bad, quarantine_path, names)
-    finally:
-        classified.unpersist()
+    selected = ar.select_files(lines, names)
+    events = ar.parse_events(ar.gathered_by_hour(selected), ARCHIVE_EVENT, "archive_hour")
+    ar.write_hours(events, events_path, names)
+    ar.write_hours(ar.gathered_by_hour(ar.malformed_lines(selected)), quarantine_path, names)
     return missing
 
 
@@ -305,24 +296,18 @@ def ensure_outside(output: str, source: str) -> None:
 def compact_lines(lines: DataFrame, output: str, lines_per_file: int = 2_000_000) -> None:
     """Write valid archive events as UTF-8 NDJSON, in file and line order.
 
-    Each event is re-serialised from its parsed VARIANT, which writes
-    non-ASCII text unescaped, keeps nulls as null and keeps every value's JSON
-    type (a numeric id stays a number, times stay text).  The output is range
-    partitioned on (file, line) into files of about `lines_per_file` lines.
+    Non-ASCII text is written unescaped; everything else (numbers, key order,
+    repeated keys) stays as it was.  The raw lines are range partitioned on
+    (file, line) into files of about `lines_per_file` lines and parsed after that,
+    so each is parsed once.
     """
     archives = ar.archive_files_only(lines)
-    # Size the output from the raw line count, a cheap columnar count, rather
-    # than counting valid lines, which would parse every line an extra time.
     n_files = max(1, math.ceil(archives.count() / lines_per_file))
-    valid = ar.classify_lines(archives, None, keep_variant=True).filter(F.col("kind") == "event")
-    (
-        valid.repartitionByRange(n_files, "source_file", "line_no")
-        .sortWithinPartitions("source_file", "line_no")
-        .select(F.to_json(F.col("_v")).alias("value"))
-        .write.mode("overwrite")
-        .option("compression", "none")
-        .text(output)
-    )
+    placed = archives.repartitionByRange(n_files, "source_file", "line_no").sortWithinPartitions("source_file", "line_no")
+    valid = ar.classify_lines(placed, None).filter(F.col("kind") == "event")
+    # A line break in valid JSON can only be white space between values.
+    one_line = F.translate("line", "\r\n", "  ")
+    valid.select(ar.unescaped(one_line).alias("value")).write.mode("overwrite").option("compression", "none").text(output)
 
 
 def compact_hourly_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

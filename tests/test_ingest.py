@@ -213,3 +213,24 @@ def test_earlier_results_stay_readable(spark, sf01):
     first = jobs.quarantine_malformed_lines(spark, sf01)
     second = jobs.quarantine_malformed_lines(spark, sf01)
     assert first.count() == second.count() > 0
+
+
+def test_compaction_changes_nothing_but_escapes(spark, scratch_dir):
+    # Made-up lines: number text, key order, repeated keys, escapes of every kind.
+    digits = "123456789012345678901234567890123456789012345"
+    lines = [
+        (r' {"z":1.50,"a":%s,"a":null}' % digits, ' {"z":1.50,"a":%s,"a":null}' % digits),
+        (r'{"a":"caf\u00e9 \ud83d\ude00 \\u00e9 \n\u0022\u005c","n":1.50}', '{"a":"café 😀 \\\\u00e9 \\n\\"\\\\","n":1.50}'),
+        (r'{"a":"half \ud83d ?"}', r'{"a":"half \ud83d ?"}'),
+    ]
+    out = os.path.join(scratch_dir, "text")
+    jobs.compact_lines(spark.createDataFrame([(HOUR, i, line) for i, (line, _) in enumerate(lines)], LINES), out)
+    assert [r.value for r in spark.read.text(out).collect()] == [expected for _, expected in lines]
+
+
+def test_hours_are_written_as_few_files(spark, scratch_dir):
+    rows = [(f"2015-01-01-{i % 2}.json.gz", i, '{"id":"%d"}' % i) for i in range(400)]
+    lines = spark.createDataFrame(rows, LINES).repartition(40)
+    jobs.load_archive_hours(lines, f"{scratch_dir}/events", f"{scratch_dir}/bad", "2015-01-01-0", "2015-01-01-2")
+    events = jobs.read_loaded_events(spark, f"{scratch_dir}/events")
+    assert events.count() == 400 and len(events.inputFiles()) <= 4
