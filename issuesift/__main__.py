@@ -18,9 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issuesift.plans import approx, events, ingest, issues, reports, training
+from issuesift.plans import approx, events, ingest, issues, reports, training, triage
 
-PLAN_MODULES = (events, reports, ingest, training, approx, issues)
+PLAN_MODULES = (events, reports, ingest, training, approx, issues, triage)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from issuesift.operators import events as ev
 from issuesift.operators import labels as lb
@@ -18,10 +19,11 @@ from issuesift.plans.sqlparts import (
     iso_instant_sql,
     label_code_sql,
 )
-from issuesift.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from issuesift.functions.hours import ARCHIVE_NAME, archive_hour_start
+from issuesift.schema import CLEAN_COLUMNS, RAW_COLUMNS, TRAINING, TRAINING_COLUMNS
 from issuesift.session import run_path, work_path
 from issuesift.sources.tables import read_repo_events, read_training_export
-from issuesift.sources.training import read_training_table, write_training_table
+from issuesift.sources.training import export_times_to_timestamps, read_training_table, write_training_table
 
 
 def build_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,3 +221,63 @@ def write_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WRITE_TRAINING_SET_SQL = BUILD_TRAINING_TABLE_SQL
+
+
+def deduplicated(raw: DataFrame) -> DataFrame:
+    """Every event once, with the archive file that delivered it first and `n_deliveries`.
+
+    Deliveries are equal in every column but `source_file`, nested fields included.
+    """
+    columns = [c for c in raw.columns if c != "source_file"]
+    whole = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    hour = archive_hour_start("source_file")
+    first = F.min(F.struct(hour.isNull().alias("other"), hour.alias("hour"), "source_file"))
+    events = raw.groupBy(F.sha2(whole, 256).alias("_row")).agg(
+        F.any_value(F.struct(*columns)).alias("_event"), first.alias("_first"), F.count(F.lit(1)).alias("n_deliveries")
+    )
+    return events.select("_event.*", "_first.source_file", "n_deliveries")
+
+
+def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the events with repeated deliveries dropped, so that reports count each event once."""
+    path = run_path(spark, "deduplicated_events")
+    deduplicated(read_repo_events(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path).select(
+        "id",
+        "type",
+        "created_at",
+        F.col("actor.login").alias("actor_login"),
+        F.col("repo.name").alias("repo_name"),
+        "source_file",
+        "n_deliveries",
+    )
+
+
+DEDUPLICATE_EVENTS_SQL = f"""
+SELECT id, type, created_at, actor.login AS actor_login, repo.name AS repo_name,
+       first(source_file ORDER BY hour NULLS LAST, source_file) AS source_file, count(*) AS n_deliveries
+FROM (SELECT *, CASE WHEN regexp_matches(source_file, '{ARCHIVE_NAME}')
+                THEN strptime(regexp_extract(source_file, '{ARCHIVE_NAME}', 1), '%Y-%m-%d')
+                     + to_hours(CAST(regexp_extract(source_file, '{ARCHIVE_NAME}', 2) AS INTEGER)) END AS hour
+      FROM repo_events)
+GROUP BY id, type, created_at, actor, repo, org, payload
+"""
+
+
+def extend_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the training export together with the labelled rows of the events, each row once."""
+    export = export_times_to_timestamps(read_training_export(spark, tables_dir))
+    derived = lb.training_rows(read_repo_events(spark, tables_dir)).select(*TRAINING_COLUMNS)
+    path = run_path(spark, "extended_training_set")
+    write_training_table(export.union(derived).distinct(), path)
+    return read_training_table(spark, path, T.StructType([TRAINING[c] for c in TRAINING_COLUMNS]))
+
+
+EXTEND_TRAINING_SET_SQL = f"""
+SELECT Actor_Login, body, epoch_ms(Issue_CreatedAt) AS Issue_CreatedAt, Issue_ID, Issue_State, title,
+       epoch_ms(Issue_UpdatedAt) AS Issue_UpdatedAt, Event_Type, issues, label
+FROM training_export
+UNION
+SELECT Actor_Login, body, Issue_CreatedAt, Issue_ID, Issue_State, title, Issue_UpdatedAt, Event_Type, issues, label
+FROM ({BUILD_TRAINING_TABLE_SQL})
+"""

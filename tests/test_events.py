@@ -19,6 +19,8 @@ CASES = [
     ("encode_label", jobs.ENCODE_LABEL_SQL),
     ("build_training_table", jobs.BUILD_TRAINING_TABLE_SQL),
     ("write_training_set", jobs.WRITE_TRAINING_SET_SQL),
+    ("deduplicate_events", jobs.DEDUPLICATE_EVENTS_SQL),
+    ("extend_training_set", jobs.EXTEND_TRAINING_SET_SQL),
 ]
 
 
@@ -32,3 +34,10 @@ def test_odd_tables(spark, data_root, name="build_training_table"):
     assert_same(jobs.build_training_table(spark, odd), odd, jobs.BUILD_TRAINING_TABLE_SQL)
     assert_same(jobs.duplicate_rows(spark, odd), odd, jobs.DUPLICATE_ROWS_SQL)
     assert_same(jobs.quarantine_uncastable_events(spark, odd), odd, jobs.QUARANTINE_UNCASTABLE_EVENTS_SQL)
+
+
+def test_deliveries_of_one_event(spark):
+    rows = [("1", "zzz.txt", None), ("1", "2015-01-01-10.json.gz", None), ("1", "2015-01-01-9.json.gz", None), ("1", "a.txt", (None,)), ("2", "b.txt", None), ("2", "a.txt", None)]
+    raw = spark.createDataFrame(rows, "id string, source_file string, org struct<login: string>")
+    got = sorted((r.id, r.source_file, r.n_deliveries) for r in jobs.deduplicated(raw).collect())
+    assert got == [("1", "2015-01-01-9.json.gz", 3), ("1", "a.txt", 1), ("2", "a.txt", 2)]
