@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from issuesift.plans import reports as jobs
 from sqlcheck import assert_same, rows_of_spark
@@ -35,6 +36,16 @@ def test_report_matches_sql_on_odd_rows(spark, data_root, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, getattr(jobs, name.upper() + "_SQL"))
 
 
+def as_text(df, column: str):
+    """A key as the suite shows it: instants in ISO-8601, minutes with two digits, names as they are."""
+    kind = dict(df.dtypes)[column]
+    if kind == "timestamp":
+        return F.date_format(column, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    if kind == "int":
+        return F.format_string("%02d", column)
+    return F.col(column).cast("string")
+
+
 def test_suite_agrees_with_single_reports(spark, sf01):
     suite = jobs.activity_report_suite(spark, sf01).collect()
     by_report = {}
@@ -42,11 +53,11 @@ def test_suite_agrees_with_single_reports(spark, sf01):
         by_report.setdefault(r["report"], []).append(r)
     assert set(by_report) == set(jobs.RANKED_REPORTS) | set(jobs.FULL_REPORTS)
     for name in NAMES:
-        single = jobs.__dict__[name](spark, sf01).collect()
-        counts = sorted(r["count"] for r in single)
-        assert sorted(r["count"] for r in by_report[name]) == counts, name
-    actors = {(r["key1"], r["count"]) for r in by_report["top_actors"]}
-    assert actors == {(r["Actor_Login"], r["count"]) for r in jobs.top_actors(spark, sf01).collect()}
+        single = jobs.__dict__[name](spark, sf01)
+        keys = [c for c in single.columns if c != "count"]
+        expected = single.select(*(as_text(single, c) for c in keys), "count").collect()
+        found = [(*(r[f"key{i}"] for i in range(1, len(keys) + 1)), r["count"]) for r in by_report[name]]
+        assert sorted(map(repr, found)) == sorted(repr(tuple(r)) for r in expected), name
 
 
 def test_topk_plans_as_take_ordered(spark, sf01):
