@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from issuesift.llm.expressions import let, words
 
-SAMPLES = 16
+#: The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), here 0.044.
+SAMPLES = 128
+#: Samples aggregated side by side; more would make code too long for the JVM to compile well.
+BLOCK = 16
 LOWEST_ID = -(2**63)
 
 
@@ -40,13 +43,13 @@ def weighted_terms(text: Column) -> Column:
     return let(F.sort_array(hashes), lambda s: let(last(s), counted))
 
 
-def sample(term: Column, weight: Column, number: int) -> Column:
+def sample(term: Column, weight: Column, number: Column) -> Column:
     """A sortable value for one term: its rank in the high bits, the sampled element in the low 32.
 
     With r and c from Gamma(2, 1) and b uniform, the element is (term, t) with
     t = floor(log(weight) / r + b), and its rank is log(c) - r * (t - b + 1).
     """
-    first = F.xxhash64(term, F.lit(number))
+    first = F.xxhash64(term, number)
     second = F.xxhash64(first)
     uniform = lambda h, shift: (F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(0x1FFFFF)) + 0.5) / 2.0**21
     r = -F.log(uniform(first, 0) * uniform(first, 21))
@@ -58,15 +61,24 @@ def sample(term: Column, weight: Column, number: int) -> Column:
     return F.shiftleft(F.floor((rank + 1024.0) * 2.0**19), 32).bitwiseOR(element)
 
 
-def signature(term: str = "term", weight: str = "weight", samples: int = SAMPLES) -> Column:
-    """Aggregate of a document's terms: its samples as 8 hexadecimal digits each, or "" without terms."""
-    element = lambda i: F.lpad(F.hex(F.min(sample(F.col(term), F.col(weight), i)).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
-    return F.lower(F.concat_ws("", *(element(i) for i in range(samples))))
+def signatures(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """`keys` and `signature`: the samples of each key's terms as 8 hexadecimal digits each, or "" without terms.
+
+    Every row of `terms` has a `term` and its `weight`.  `samples` is a multiple of BLOCK.
+    """
+    element = lambda i: F.lpad(
+        F.hex(F.min(sample(F.col("term"), F.col("weight"), F.col("block") * BLOCK + i)).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"
+    )
+    blocks = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples // BLOCK - 1))).alias("block"))
+    drawn = blocks.groupBy(*keys, "block").agg(F.concat_ws("", *map(element, range(BLOCK))).alias("drawn"))
+    of = lambda block: F.max(F.when(F.col("block") == block, F.col("drawn")))
+    return drawn.groupBy(*keys).agg(F.lower(F.concat(*map(of, range(samples // BLOCK)))).alias("signature"))
 
 
 def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
     """The share of equal samples; two documents without terms are alike, one without is like no other."""
-    same = sum(((F.substring(one, 8 * i + 1, 8) == F.substring(other, 8 * i + 1, 8)).cast("int") for i in range(samples)), F.lit(0))
+    at = lambda signature, i: signature.substr(8 * i + 1, F.lit(8))
+    same = F.size(F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: at(one, i) == at(other, i)))
     return F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(same / samples)
 
 
@@ -128,9 +140,8 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     )
     terms = versions.select(*document, "version", weighted_terms(F.col("content")).alias("terms"))
     terms = terms.select(*document, "version", F.explode_outer("terms").alias("t")).select(*document, "version", "t.*")
-    signatures = terms.groupBy(*document, "version").agg(signature().alias("signature"))
     of = lambda version: F.max(F.when(F.col("version") == version, F.col("signature")))
-    pairs = signatures.groupBy(*document).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
+    pairs = signatures(terms, [*document, "version"]).groupBy(*document).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
     following = F.lead("fingerprint").over(Window.partitionBy("range").orderBy("at"))
     return (
         pairs.withColumn("next", following)

@@ -109,6 +109,7 @@ def test_fingerprints_estimate_the_weighted_jaccard_similarity(spark):
         one, other = bag(text), bag(text[: len(text) - half] + following[:half])
         errors.append(got[i].near_edited - sum((one & other).values()) / sum((one | other).values()))
     assert abs(sum(errors) / len(errors)) < 0.04
+    assert max(map(abs, errors)) < 0.16
     assert got[1000].fingerprint == got[1001].fingerprint == "" and got[1000].near_next == 1.0 and got[1001].near_next == 0.0
     assert len(got) == len(rows) and weighted_sampling.fingerprint_with_edits(documents(spark, rows).limit(0)).count() == 0
 
