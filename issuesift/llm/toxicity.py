@@ -4,14 +4,17 @@ Labels say which documents are toxic, not which words.  Words are labelled first
 toxic document, a word is toxic if the word itself or its beginning occurs in toxic
 documents far more often than chance allows.  The field learns from these labelled
 words how each word, its beginnings and its left and right neighbours point to toxic
-language.  For a new text, the forward-backward algorithm gives every word its
+language.  The labelling counts over all labelled documents; only the field's weights
+come from a bounded sample, and all toxic words share one feature, so those that the
+sample lacks have a weight too.  For a new text, the forward-backward algorithm gives every word its
 probability of being toxic; the highest one is the text's score.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,13 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from issuesift.llm.expressions import stored
+
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 7, 8)
 #: Words per chain; the chains of a text follow one another.
 CHAIN = 64
 #: Log-likelihood ratio from which a feature's link to toxic documents is no chance.
 EVIDENCE = 12.0
-STEPS = 40
+STEPS = 60
+#: The feature that all words with a telling feature share.
+TELLING = "*"
 
 
 def word_features(word: str) -> list[str]:
@@ -34,6 +41,12 @@ def word_features(word: str) -> list[str]:
     return ["=" + word, *(word[:n] for n in PREFIXES if len(word) >= n)]
 
 
+def marked_features(word: str, telling: frozenset[str]) -> list[str]:
+    """The word's features, with TELLING if one of them is telling."""
+    found = word_features(word)
+    return found if telling.isdisjoint(found) else [*found, TELLING]
+
+
 def chains(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts of the given lengths as rows of CHAIN places, and which places are filled."""
     rows = -(-lengths // CHAIN)
@@ -76,10 +89,11 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
     moves: np.ndarray
+    telling: frozenset[str] = frozenset()
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def emission(self, word: str) -> float:
-        return self.bias + sum(self.weights.get(f, 0.0) for f in word_features(word))
+        return self.bias + sum(self.weights.get(f, 0.0) for f in marked_features(word, self.telling))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Emission scores, remembered for words seen before; the memory is emptied when it is full."""
@@ -100,22 +114,65 @@ class ToxicityModel:
         return np.split(found, np.cumsum(lengths)[:-1])
 
 
-def telling_features(documents: list[np.ndarray], toxic: np.ndarray, owned: list[np.ndarray], number: int) -> np.ndarray:
-    """Which features toxic documents contain far more often than their number explains.
+def feature_counts(documents: Iterable[tuple[Iterable[str], bool]], most: int = 200_000) -> Iterator[tuple[Counter, Counter]]:
+    """In how many documents, and in how many toxic ones, each feature occurs; "" counts the documents.
 
-    `documents` holds word codes, `owned` every word's feature codes.
+    `documents` are words and whether they are toxic.  The counts come in parts of about
+    `most` features, to be added up.
     """
-    everywhere, in_toxic = np.zeros(number), np.zeros(number)
-    for words, bad in zip(documents, toxic):
-        if len(words):
-            found = np.unique(np.concatenate([owned[w] for w in np.unique(words)]))
-            everywhere[found] += 1
-            in_toxic[found] += bad
-    share, clean = toxic.mean(), everywhere - in_toxic
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surplus = in_toxic * np.log(in_toxic / (everywhere * share))
-        deficit = np.where(clean > 0, clean * np.log(clean / (everywhere * (1 - share))), 0.0)
-    return (in_toxic >= 0.9 * everywhere) & (np.nan_to_num(surplus + deficit) >= EVIDENCE)
+    everywhere, in_toxic = Counter(), Counter()
+    for words, bad in documents:
+        found = {"", *(f for w in set(words) for f in word_features(w))}
+        everywhere.update(found)
+        if bad:
+            in_toxic.update(found)
+        if len(everywhere) > most:
+            yield everywhere, in_toxic
+            everywhere, in_toxic = Counter(), Counter()
+    yield everywhere, in_toxic
+
+
+def select_telling(counts: Iterable[tuple[str, int, int]], documents: int, toxic: int) -> frozenset[str]:
+    """Features that toxic documents contain far more often than their number explains.
+
+    `counts` holds each feature with its number of documents and of toxic ones.
+    """
+    share, telling = toxic / max(documents, 1), set()
+    if 0 < share < 1:
+        for feature, n, k in counts:
+            if feature and k >= max(0.9 * n, 1):
+                ratio = k * np.log(k / (n * share)) + ((n - k) * np.log((n - k) / (n * (1 - share))) if n > k else 0.0)
+                if ratio >= EVIDENCE:
+                    telling.add(feature)
+    return frozenset(telling)
+
+
+def telling_features(docs: DataFrame, marked: DataFrame) -> frozenset[str]:
+    """The telling features of all documents in `docs` (`doc_id`, `text`) with a label in `marked` (`marked_id`, `toxic`).
+
+    Only each document's different words are joined to the labels.
+    """
+
+    def listed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            words = [" ".join(set(WORD.findall(t.lower()))) for t in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(words, pa.string())], ["doc_id", "words"])
+
+    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((w.split(" ") if w else [], bad) for p in parts for w, bad in zip(p.column("words").to_pylist(), p.column("bad").to_pylist()))
+        for everywhere, in_toxic in feature_counts(rows):
+            columns = [pa.array(everywhere, pa.string()), pa.array(everywhere.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([in_toxic[f] for f in everywhere], pa.int64())], ["feature", "n", "k"])
+
+    words = docs.mapInArrow(listed, T.StructType([docs.schema["doc_id"], T.StructField("words", T.StringType())]))
+    labelled = words.join(marked, F.col("doc_id") == F.col("marked_id")).select("words", (F.col("toxic") != 0).alias("bad"))
+    counts = labelled.mapInArrow(counted, "feature string, n long, k long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    counts = stored(counts)
+    total = counts.filter("feature = ''").first()
+    if not total or not 0 < total.k < total.n:
+        return frozenset()
+    least = EVIDENCE / -np.log(total.k / total.n)
+    return select_telling(counts.filter((F.col("k") >= 0.9 * F.col("n")) & (F.col("k") >= float(least) - 1)).collect(), total.n, total.k)
 
 
 def expectations(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,24 +182,26 @@ def expectations(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) ->
     return np.concatenate([p[0] for p in parts]), sum(p[1] for p in parts)
 
 
-def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[int], telling: frozenset[str] | None = None) -> ToxicityModel:
     """Label the words of the texts and fit the field to them by gradient ascent.
 
+    `telling` are the features that make a word toxic, by default those of these texts.
     Without toxic texts, or without clean ones, every word is taken to be clean.
     """
     bad = np.array(toxic, bool)
     vocabulary: dict[str, int] = {}
     documents = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
-    features: dict[str, int] = {}
-    owned = [np.array([features.setdefault(f, len(features)) for f in word_features(w)], np.int32) for w in vocabulary]
-    if bad.all() or not bad.any():
-        return ToxicityModel({}, -8.0, np.zeros((2, 2)))
-    telling = telling_features(documents, bad, owned, len(features))
-    if not telling.any():
+    if telling is None:
+        parts = feature_counts(((WORD.findall(t.lower()), b) for t, b in zip(texts, bad)), most=2**62)
+        everywhere, in_toxic = next(parts)
+        telling = select_telling(((f, n, in_toxic[f]) for f, n in everywhere.items()), len(bad), int(bad.sum()))
+    if bad.all() or not bad.any() or not telling:
         return ToxicityModel({}, -8.0, np.zeros((2, 2)))
 
+    features: dict[str, int] = {TELLING: 0}
+    owned = [np.array([features.setdefault(f, len(features)) for f in marked_features(w, telling)], np.int32) for w in vocabulary]
     of_word, feature = np.repeat(np.arange(len(owned)), [len(o) for o in owned]), np.concatenate(owned)
-    is_toxic = np.bincount(of_word, telling[feature], len(owned)) > 0
+    is_toxic = np.bincount(of_word, feature == features[TELLING], len(owned)) > 0
     codes, lengths = np.concatenate(documents), np.array([len(d) for d in documents])
     words, filled = chains(codes, lengths)
     labels = chains((is_toxic[codes] & np.repeat(bad, lengths)).astype(float), lengths)[0]
@@ -167,24 +226,27 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         change = 0.8 * slope / np.sqrt(speed + 1e-8)
         weights, bias, moves = weights + change[:-5], bias + change[-5], moves + change[-4:].reshape(2, 2)
     kept = {f: float(weights[i]) for f, i in features.items() if abs(weights[i]) > 0.01}
-    return ToxicityModel(kept, float(bias), moves)
+    return ToxicityModel(kept, float(bias), moves, telling)
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_documents: int = 2500) -> ToxicityModel:
-    """A model from labelled documents: at most about `most_documents`, drawn by a hash of their ids.
+def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_documents: int = 6000) -> ToxicityModel:
+    """A model from labelled documents.
 
-    `usable` is a condition on `doc_id` that a document must meet to be learned from.
-    Rows with a null label or id are left out.
+    All of them tell which words are toxic; the field's weights are fitted to at most about
+    `most_documents`, drawn by a hash of their ids.  `usable` is a condition on `doc_id`
+    that a document must meet to be learned from.  Rows with a null label or id are left out.
     """
     marked = labels.filter("doc_id is not null and toxic is not null")
-    marked = marked.filter(usable) if usable is not None else marked
+    rows = docs.filter("doc_id is not null").select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    if usable is not None:
+        marked, rows = marked.filter(usable), rows.filter(usable)
     share = most_documents / max(marked.count(), 1)
     drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(share, 1.0))
-    marked = marked.filter(drawn).select(F.col("doc_id").alias("marked_id"), "toxic")
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sample = rows.join(F.broadcast(marked), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "toxic")
+    named = lambda labelled: labelled.select(F.col("doc_id").alias("marked_id"), "toxic")
+    telling = telling_features(rows, named(marked))
+    sample = rows.join(F.broadcast(named(marked.filter(drawn))), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "toxic")
     found = sorted(sample.collect())
-    return fit([r.text for r in found], [r.toxic for r in found])
+    return fit([r.text for r in found], [r.toxic for r in found], telling)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
