@@ -17,15 +17,16 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 
-#: Each measure, the least width its usual range is taken to have, and whether low values count too.
-MEASURES = {
-    "symbols_per_word": (0.05, False),
-    "duplicate_lines_per_word": (0.02, False),
-    "repeated_share": (0.1, False),
-    "characters_per_word": (1.0, True),
-}
-#: How many widths of the usual range (the middle half) a measure may lie beyond it.
-REACH = 4.0
+#: For each measure the quantiles between which its width is taken, the least width, and how
+#: many widths a text may lie beyond the second quantile; below it if that is the lower one.
+#: Measures that are mostly zero, or steady, take their width from the far end of the range.
+LIMITS = (
+    ("symbols_per_word", 0.25, 0.75, 0.05, 4.0),
+    ("duplicate_lines_per_word", 0.25, 0.75, 0.02, 4.0),
+    ("repeated_share", 0.5, 0.95, 0.08, 2.0),
+    ("characters_per_word", 0.25, 0.75, 1.0, 4.0),
+    ("characters_per_word", 0.5, 0.05, 0.25, 4.0),
+)
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -66,15 +67,14 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def usual_ranges(judged: DataFrame) -> DataFrame:
-    """The accepted `low` and `high` of every measure, per language and source."""
-    groups = judged.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+    """The limits of every measure per language and source, `limit<i>` for the i-th of LIMITS."""
+    measures = dict.fromkeys(m for m, *_ in LIMITS)
+    groups = judged.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m).alias(m) for m in measures))
     at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
     limits = []
-    for m, (least_width, both_sides) in MEASURES.items():
-        reach = REACH * F.greatest(at(m, 0.75) - at(m, 0.25), F.lit(least_width))
-        limits.append((at(m, 0.75) + reach).alias(f"{m}_high"))
-        if both_sides:
-            limits.append((at(m, 0.25) - reach).alias(f"{m}_low"))
+    for i, (m, near, far, least_width, reach) in enumerate(LIMITS):
+        width = F.greatest(F.abs(at(m, far) - at(m, near)), F.lit(least_width))
+        limits.append((at(m, far) + (reach if far > near else -reach) * width).alias(f"limit{i}"))
     return groups.select("lang", "source", *limits)
 
 
@@ -100,10 +100,8 @@ def judge(docs: DataFrame) -> DataFrame:
     ranges = usual_ranges(rows.filter("not base_failed")).alias("r")
     group = F.col("d.lang").eqNullSafe(F.col("r.lang")) & F.col("d.source").eqNullSafe(F.col("r.source"))
     usual = F.lit(True)
-    for m, (_, both_sides) in MEASURES.items():
-        usual &= F.col(m) <= F.col(f"{m}_high")
-        if both_sides:
-            usual &= F.col(m) >= F.col(f"{m}_low")
+    for i, (m, near, far, *_) in enumerate(LIMITS):
+        usual &= F.col(m) <= F.col(f"limit{i}") if far > near else F.col(m) >= F.col(f"limit{i}")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return rows.alias("d").join(ranges, group, "left").select(
         "doc_id", *counts, "base_failed", F.when(F.col("base_failed"), False).otherwise(usual).alias("kept")
