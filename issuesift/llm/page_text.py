@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -33,6 +33,20 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FRAME = frozenset("head nav header footer aside form button menu dialog".split())
 ARTICLE = frozenset("article main".split())
+#: Elements whose start ends an open paragraph.
+BLOCKS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: Elements that end an open one of the same kind when they start, and the elements that bound the search for it.
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
+}
+CELLS = frozenset("td th caption table button".split())
 #: Words in a class, id or role that mark menus, notices, adverts and comments.
 FRAME_MARKS = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent"""
@@ -57,41 +71,57 @@ class Page:
 def read_lines(source: str) -> tuple[list[str], bool]:
     """The page's text blocks outside frame elements, only the article's where the page marks one.
 
-    White space inside a block is one space; character references are decoded.
+    White space inside a block is one space; character references are decoded.  Elements
+    without an end tag end where HTML ends them: with their parent, or at the next item,
+    cell or, for paragraphs, block.
     """
     blocks: list[tuple[str, bool]] = []
     pieces: list[str] = []
-    skipped: list[str] = []
-    article, at = 0, 0
+    #: Open elements: the tag, whether it lies in an article, and whether in a frame element.
+    inside: list[tuple[str, bool, bool]] = [("", False, False)]
+    at = 0
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            blocks.append((text, article > 0))
+            blocks.append((text, inside[-1][1]))
         pieces.clear()
 
+    def end(tags: Container[str], bounds: Container[str]) -> None:
+        for i in range(len(inside) - 1, 0, -1):
+            if inside[i][0] in tags:
+                del inside[i:]
+                return
+            if inside[i][0] in bounds:
+                return
+
     for m in TOKEN.finditer(source):
-        if not skipped:
+        if not inside[-1][2]:
             pieces.append(source[at : m.start()])
         at = m.end()
         if not m["tag"]:
             continue
-        tag, closes = m["tag"].lower(), bool(m["close"])
-        if skipped:
-            if tag == skipped[0] and not m["rest"].endswith("/"):
-                skipped.pop() if closes else skipped.append(tag)
-            continue
-        if tag == "br":
+        tag = m["tag"].lower()
+        if tag == "br" and not inside[-1][2]:
             pieces.append(" ")
         if tag not in INLINE:
             end_block()
-        if tag in ARTICLE:
-            article = max(0, article + (-1 if closes else 1))
-        elif not closes and tag not in VOID and tag not in ("html", "body") and (tag in FRAME or FRAME_MARKS.search(m["rest"])):
-            skipped.append(tag)
-    if not skipped:
+        if m["close"]:
+            bounds = SIBLINGS[tag][1] if tag in SIBLINGS else () if tag == "table" else CELLS
+            end({tag}, {t for t, *_ in inside} - INLINE if tag in INLINE else bounds)
+            continue
+        if tag in BLOCKS:
+            end({"p"}, CELLS)
+        if tag in SIBLINGS:
+            end(*SIBLINGS[tag])
+        if tag in VOID or tag in ("html", "body") or m["rest"].endswith("/"):
+            continue
+        _, article, frame = inside[-1]
+        marks = tag not in ARTICLE and (tag in FRAME or FRAME_MARKS.search(m["rest"]) is not None)
+        inside.append((tag, article or (tag in ARTICLE and not frame), frame or marks))
+    if not inside[-1][2]:
         pieces.append(source[at:])
     end_block()
-    marked = [text for text, inside in blocks if inside]
+    marked = [text for text, in_article in blocks if in_article]
     return (marked, True) if marked else ([text for text, _ in blocks], False)
 
 
