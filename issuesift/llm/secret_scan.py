@@ -26,25 +26,29 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Unbroken strings of `pattern`; secret if a window of `width` characters has `bits` of entropy or more."""
+    """Strings of `pattern` that match `made_of`; secret if a window of `width` characters has `bits` of entropy or more."""
 
     pattern: str
+    made_of: str
     width: int
     bits: float
 
 
-#: Random strings lie about 0.2 bits above these thresholds, names and words 0.4 or more below.
+UNBROKEN = r"[A-Za-z0-9+/_=-]{24,}"
+#: Without separators, as words joined by them are as disordered as random small letters.
+SOLID = r"[A-Za-z0-9]{24,}"
+#: About 1 to 4 of 100 random strings of 24 characters lie below these thresholds, fewer of longer ones.
 CLASSES = (
-    CharacterClass(r"(?<![A-Za-z0-9+/_=-])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[0-9a-f]{24,31}(?![A-Za-z0-9+/_=-])", 24, 3.0),
-    CharacterClass(
-        r"(?<![A-Za-z0-9+/_=-])(?=[^0-9]{0,40}[0-9])(?=[^A-Z]{0,40}[A-Z])(?=[^a-z]{0,40}[a-z])[A-Za-z0-9+/_=-]{24,}", 24, 3.95
-    ),
+    CharacterClass(UNBROKEN, r"[A-Z].*[a-z]|[a-z].*[A-Z]", 24, 3.95),
+    CharacterClass(SOLID, r"^([0-9a-f]+|[0-9A-F]+)$", 24, 3.0),
+    CharacterClass(SOLID, r"^[0-9a-z]+$", 24, 3.6),
+    CharacterClass(SOLID, r"^[0-9A-Z]+$", 24, 3.5),
 )
 
 #: Whole strings that are no secrets: UUIDs, plain words or numbers joined by separators.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"=*/?([A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)([/_=+-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]+))*[/_=+-]*",
+    r"=*/?([A-Za-z]?[a-z]+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+|[A-Z]+|[0-9]+)([/_=+-]+([A-Za-z]?[a-z]+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+|[A-Z]+|[0-9]+))*[/_=+-]*",
 )
 
 
@@ -108,17 +112,18 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allo
     assigned = F.transform(F.filter(matches(text, ASSIGN), long_enough), span(0))
     patterned = F.concat(assigned, F.transform(matches(text, ACCESS), span(1)), F.transform(matches(text, HEX), span(2)))
 
-    def with_disorder(known: Column) -> Column:
-        free = lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        plain = lambda m: F.rlike(m["found"], F.lit("^(" + "|".join(allowed) + ")$"))
-
-        def disordered(c: CharacterClass) -> Column:
-            secret = lambda m: free(m) & ~plain(m) & (window_entropy(m["found"], c.width) >= c.bits)
-            return F.transform(F.filter(matches(text, c.pattern), secret), span(3))
+    plain = lambda m: F.rlike(m["found"], F.lit("^(" + "|".join(allowed) + ")$"))
 
-        return F.array_sort(F.concat(known, *map(disordered, classes)))
-
-    return let(patterned, with_disorder)
+    def with_disorder(known: Column, c: CharacterClass) -> Column:
+        free = lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+        made = lambda m: F.rlike(m["found"], F.lit(c.made_of))
+        secret = lambda m: made(m) & free(m) & ~plain(m) & (window_entropy(m["found"], c.width) >= c.bits)
+        return F.concat(known, F.transform(F.filter(matches(text, c.pattern), secret), span(3)))
+
+    found = patterned
+    for c in classes:
+        found = let(found, lambda known: with_disorder(known, c))
+    return F.array_sort(found)
 
 
 def listed(spans: Column) -> Column:
