@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from issuesift.llm import (
     chat_views,
+    conversation_tree,
+    infill,
     lm_scoring,
     mixing,
     page_text,
     quality,
+    repeats,
     secret_scan,
     sentence_pieces,
     simhash,
@@ -100,6 +103,22 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighted_sampling.fingerprint_with_edits(read_table(spark, tables_dir, "documents"))
 
 
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of the text that is left."""
+    rest = repeats.without_repeats(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def index_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of openings that conversations share."""
+    return conversation_tree.shared_openings(read_table(spark, tables_dir, "conversations"))
+
+
+def rewrite_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rewritten to train filling in its middle, with digests of the new and the restored text."""
+    return infill.with_digests(infill.fill_in_middle(read_table(spark, tables_dir, "documents")))
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, with the offsets of offending words."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
