@@ -39,8 +39,6 @@ FILTER_BITS = 27
 MOST_IN_PART = 10_000
 #: Stretches compared at once, unless one prefix has more.
 AT_ONCE = 8192
-#: Ways to split the rows of one stretch when they learn that it occurs again.
-SALTS = 32
 SEPARATOR = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 LETTERS = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
 RADIX = np.uint64(0x9E3779B97F4A7C15)
@@ -273,11 +271,11 @@ def repeated_runs(rows: DataFrame, window: int) -> DataFrame:
     one = [F.min(c).alias(c) for c in ("owner", "text_hash", "start")]
     distinct = stored(pieces.groupBy("prefix", "content").agg(F.count(F.lit(1)).alias("n"), *one))
 
-    salt = F.pmod(F.xxhash64("owner", "text_hash", "start"), F.lit(SALTS)).cast("int").alias("salt")
-    several = distinct.filter("n > 1").select("prefix", F.xxhash64("content").alias("digest"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    suffixes = F.greatest(F.octet_length("content") / 4 - window, F.lit(0)).cast("long")
-    placed = pieces.select("prefix", F.xxhash64("content").alias("digest"), salt, "owner", "text_hash", "start", suffixes.alias("more"))
-    copies = placed.join(several, ["prefix", "digest", "salt"], "left_semi")
+    # Copies share one digest; adaptive execution splits the rows of a very frequent one.
+    digest = F.xxhash64("content").alias("digest")
+    several = distinct.filter("n > 1").select("prefix", digest)
+    more = F.greatest(F.octet_length("content") / 4 - window, F.lit(0)).cast("long").alias("more")
+    copies = pieces.select("prefix", digest, "owner", "text_hash", "start", more).join(several, ["prefix", "digest"], "left_semi")
     copies = copies.select("owner", "text_hash", F.col("start").alias("first"), (F.col("start") + F.col("more")).alias("last"))
     return repeats_among(distinct, window).union(copies)
 
