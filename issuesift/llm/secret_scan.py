@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,31 +27,33 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 
 @dataclass(frozen=True)
-class CharacterClass:
-    """Strings of `pattern` that match `made_of`; secret if a window of `width` characters has `bits` of entropy or more."""
+class Candidates:
+    """Strings of `pattern`; secret if a window of `width` characters has enough entropy.
+
+    `classes` are patterns, all of which are found in a string of the class, with the bits that
+    suffice there.
+    """
 
     pattern: str
-    made_of: str
     width: int
-    bits: float
+    classes: tuple[tuple[tuple[str, ...], float], ...]
 
 
-UNBROKEN = r"[A-Za-z0-9+/_=-]{24,}"
-#: Without separators, as words joined by them are as disordered as random small letters.
-SOLID = r"[A-Za-z0-9]{24,}"
 #: About 1 to 4 of 100 random strings of 24 characters lie below these thresholds, fewer of longer ones.
-CLASSES = (
-    CharacterClass(UNBROKEN, r"[A-Z].*[a-z]|[a-z].*[A-Z]", 24, 3.95),
-    CharacterClass(SOLID, r"^([0-9a-f]+|[0-9A-F]+)$", 24, 3.0),
-    CharacterClass(SOLID, r"^[0-9a-z]+$", 24, 3.6),
-    CharacterClass(SOLID, r"^[0-9A-Z]+$", 24, 3.5),
+#: Small letters count without separators only, as words joined by them are as disordered as random ones.
+CANDIDATES = (
+    Candidates(r"[A-Za-z0-9+/_=-]{24,}", 24, ((("[A-Z]", "[a-z]"), 3.95),)),
+    Candidates(r"[A-Za-z0-9]{24,}", 24, ((("^([0-9a-f]+|[0-9A-F]+)$",), 3.0), (("^[0-9a-z]+$",), 3.6), (("^[0-9A-Z]+$",), 3.5))),
 )
 
-#: Whole strings that are no secrets: UUIDs, plain words or numbers joined by separators.
-ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"=*/?([A-Za-z]?[a-z]+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+|[A-Z]+|[0-9]+)([/_=+-]+([A-Za-z]?[a-z]+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+|[A-Z]+|[0-9]+))*[/_=+-]*",
-)
+#: Whole strings that are no secrets.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",)
+#: Strings are no secrets either if all their parts between separators are such words or numbers.  No group
+#: repeats without bound, as Java's matcher would need a call for each repetition.
+PLAIN_PARTS = (r"[A-Za-z]?[a-z]+", r"[A-Z]+", r"[0-9]+", r"(?!.*[A-Z](?![a-z]{2}))[A-Z]?[a-z]{2}[A-Za-z]*")
+SEPARATORS = "[/_=+-]+"
+#: Windows whose entropies are computed in one go.
+STRETCH = 232
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -81,6 +85,21 @@ def matches(text: Column, pattern: str) -> Column:
 def window_entropy(string: Column, width: int) -> Column:
     """The highest Shannon entropy, in bits, of any `width` characters in a row.
 
+    The string is cut into short stretches that overlap by a window, so the time grows in
+    proportion to its length: finding a character takes as long as the way to it.
+    """
+
+    def overlapping(cut: Column) -> Column:
+        ahead = lambda i: F.substring(F.coalesce(F.get(cut, i + 1), F.lit("")), 1, width - 1)
+        return F.filter(F.transform(cut, lambda s, i: F.concat(s, ahead(i))), lambda s: F.length(s) >= width)
+
+    cut = F.regexp_extract_all(string, F.lit(f"(?s).{{1,{max(STRETCH, width)}}}"), F.lit(0))
+    return F.array_max(F.transform(let(cut, overlapping), lambda s: stretch_entropy(s, width)))
+
+
+def stretch_entropy(string: Column, width: int) -> Column:
+    """`window_entropy` of a short string.
+
     With n of the window's characters equal to c, entropy is log(width) less the sum of
     n log n over all c, divided by width.  A step changes two of these counts.
     """
@@ -93,16 +112,16 @@ def window_entropy(string: Column, width: int) -> Column:
     def step(state: Column, at: Column) -> Column:
         left, entered = string.substr(at, F.lit(1)), string.substr(at + width, F.lit(1))
         shared = string.substr(at + 1, F.lit(width - 1))
-        gone, came = count(shared, left), count(shared, entered)
-        now = state["now"] - weight(gone + 1) + weight(gone) + weight(came + 1) - weight(came)
-        return let(now, lambda x: F.struct(x.alias("now"), F.least(state["least"], x).alias("least")))
+        change = lambda n: weight(n + 1) - weight(n)
+        moved = let(shared, lambda s: let(count(s, entered), change) - let(count(s, left), change))
+        return let(state["now"] + moved, lambda x: F.struct(x.alias("now"), F.least(state["least"], x).alias("least")))
 
     steps = F.when(F.length(string) > width, F.sequence(F.lit(1), F.length(string) - width)).otherwise(F.array().cast("array<int>"))
     least = let(begin, lambda x: F.aggregate(steps, F.struct(x.alias("now"), x.alias("least")), step)["least"])
     return F.log2(F.lit(float(width))) - least / width
 
 
-def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED) -> Column:
+def secret_spans(text: Column, candidates: Sequence[Candidates] = CANDIDATES, allowed: Sequence[str] = ALLOWED) -> Column:
     """All secrets of a text as structs `start`, `kind` (a position in KINDS), `end`, in that order.
 
     Kinds may overlap each other; an entropy span never overlaps a span of the patterns.
@@ -112,16 +131,19 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass] = CLASSES, allo
     assigned = F.transform(F.filter(matches(text, ASSIGN), long_enough), span(0))
     patterned = F.concat(assigned, F.transform(matches(text, ACCESS), span(1)), F.transform(matches(text, HEX), span(2)))
 
-    plain = lambda m: F.rlike(m["found"], F.lit("^(" + "|".join(allowed) + ")$"))
+    whole = lambda string, patterns: F.rlike(string, F.lit("^(?:" + "|".join(patterns) + ")$"))
+    parts = lambda m: F.split(m["found"], SEPARATORS)
+    plain = lambda m: whole(m["found"], allowed) | F.forall(parts(m), lambda part: (part == "") | whole(part, PLAIN_PARTS))
 
-    def with_disorder(known: Column, c: CharacterClass) -> Column:
+    def with_disorder(known: Column, c: Candidates) -> Column:
         free = lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        made = lambda m: F.rlike(m["found"], F.lit(c.made_of))
-        secret = lambda m: made(m) & free(m) & ~plain(m) & (window_entropy(m["found"], c.width) >= c.bits)
+        made = lambda m, patterns: reduce(and_, (F.rlike(m["found"], F.lit(p)) for p in patterns))
+        enough = lambda m: F.array_min(F.array(*(F.when(made(m, patterns), F.lit(bits)) for patterns, bits in c.classes)))
+        secret = lambda m: enough(m).isNotNull() & free(m) & ~plain(m) & (window_entropy(m["found"], c.width) >= enough(m))
         return F.concat(known, F.transform(F.filter(matches(text, c.pattern), secret), span(3)))
 
     found = patterned
-    for c in classes:
+    for c in candidates:
         found = let(found, lambda known: with_disorder(known, c))
     return F.array_sort(found)
 
