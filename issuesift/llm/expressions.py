@@ -1,9 +1,10 @@
-"""Column expressions shared by the text operators."""
+"""Column expressions and helpers shared by the text operators."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,10 @@ def stored(df: DataFrame) -> DataFrame:
     """The DataFrame computed once and kept in the cluster's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def small_batches(parts: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose words fit in little memory."""
+    for part in parts:
+        for start in range(0, len(part), rows):
+            yield part.slice(start, rows)

@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from issuesift.llm.expressions import stored
-from issuesift.llm.sentence_pieces import small_batches
+from issuesift.llm.expressions import small_batches, stored
 
 WINDOW = 35
 PREFIX_WORDS = 8

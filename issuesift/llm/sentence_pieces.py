@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from issuesift.llm.expressions import small_batches
+
 SPACE = "▁"
 #: Pieces never reach over the start of a run of spaces, a tab or a line feed.
 WORD = rf"[\n\t]|{SPACE}*[^{SPACE}\n\t]+|{SPACE}+"
@@ -151,13 +153,6 @@ def decode(rows: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "d
     return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, T.StructField(text, T.StringType())]))
 
 
-def small_batches(parts: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose words fit in little memory."""
-    for part in parts:
-        for start in range(0, len(part), rows):
-            yield part.slice(start, rows)
-
-
 def offsets(lists: pa.ListArray) -> pa.Array:
     """Where each list starts in the flattened values."""
     sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
