@@ -29,11 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from issuesift.llm.expressions import small_batches, stored
+from issuesift.llm.filters import bit_filter, may_hold
 
 WINDOW = 35
 PREFIX_WORDS = 8
-#: A filter's size.  A full filter lets rows through that need no look; it never drops one.
-FILTER_BITS = 27
 #: Stretches that one prefix may have before it is lengthened.
 MOST_IN_PART = 10_000
 #: Stretches compared at once, unless one prefix has more.
@@ -133,22 +132,6 @@ def gathered(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arr
     return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(picked))])
 
 
-def listed(filter_words: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-    """Which prefixes a filter lets through."""
-    bits = prefixes & np.uint64((1 << FILTER_BITS) - 1)
-    return (filter_words[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
-
-
-def prefix_filter(prefixes: DataFrame) -> np.ndarray:
-    """A bit for every value that the low bits of a `prefix` can have, set where one has it."""
-    low = F.col("prefix").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bit = F.expr("shiftleft(1L, cast(low & 63 as int))")
-    found = prefixes.select(low.alias("low")).groupBy(F.shiftright("low", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    words[found.column("place").to_numpy()] = found.column("bits").to_numpy()
-    return words.view(np.uint64)
-
-
 def repeated_suffixes(prefix: np.ndarray, content: list[bytes], window: int) -> np.ndarray:
     """Which suffixes of some stretches begin like another one, for all stretches of some prefixes.
 
@@ -198,14 +181,14 @@ def repeatable_stretches(rows: DataFrame, window: int, counts: DataFrame) -> Dat
     suffix's first `window` words; `content` is a second code of these words then.
     """
     spark = rows.sparkSession
-    again, frequent = (spark.sparkContext.broadcast(prefix_filter(c)) for c in (counts, counts.filter(F.col("n") > MOST_IN_PART)))
+    again, frequent = (spark.sparkContext.broadcast(bit_filter(c.select("prefix"))) for c in (counts, counts.filter(F.col("n") > MOST_IN_PART)))
     schema = T.StructType.fromDDL("prefix long, content binary, owner long, text_hash long, start long")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(parts, 1024):
             codes, found = stretches(texts_in(part), window)
-            found = found.only(listed(again.value, found.prefix))
-            long = listed(frequent.value, found.prefix)
+            found = found.only(may_hold(again.value, found.prefix))
+            long = may_hold(frequent.value, found.prefix)
             short = found.only(~long)
             labels = (codes >> np.uint64(32)).astype(np.uint32)
             yield record(part, short, gathered(labels, short.start, short.suffixes + window - 1))

@@ -8,55 +8,86 @@ language.  The labelling counts over all labelled documents; only the field's we
 come from a bounded sample, and all toxic words share one feature, so those that the
 sample lacks have a weight too.  For a new text, the forward-backward algorithm gives every word its
 probability of being toxic; the highest one is the text's score.
+
+Words and their beginnings are handled as 64-bit hashes, in tables, tasks and model alike.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from issuesift.llm.expressions import stored
+from issuesift.llm.expressions import small_batches, stored
+from issuesift.llm.filters import bit_filter, may_hold
 
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 7, 8)
-#: Words per chain; the chains of a text follow one another.
-CHAIN = 64
+#: Words per chain, and how many of them on either side also belong to the next chain.  Words that far
+#: away do not change a word's probability.
+CHAIN, MARGIN = 192, 32
 #: Log-likelihood ratio from which a feature's link to toxic documents is no chance.
 EVIDENCE = 12.0
 STEPS = 60
+#: Words remembered per task.
+REMEMBERED = 300_000
+#: Labels that are sent to all tasks; more of them are joined by a shuffle of the texts.
+MOST_SENT = 2_000_000
+
+
+def split(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
+
+
+def code(feature: str) -> int:
+    return xxhash.xxh64_intdigest(feature, 42) - 2**63
+
+
 #: The feature that all words with a telling feature share.
-TELLING = "*"
+TELLING = code("*")
 
 
-def word_features(word: str) -> list[str]:
+def word_features(word: str) -> list[int]:
     """The word and its beginnings."""
-    return ["=" + word, *(word[:n] for n in PREFIXES if len(word) >= n)]
+    return [code("=" + word), *(code(word[:n]) for n in PREFIXES if len(word) >= n)]
 
 
-def marked_features(word: str, telling: frozenset[str]) -> list[str]:
-    """The word's features, with TELLING if one of them is telling."""
-    found = word_features(word)
-    return found if telling.isdisjoint(found) else [*found, TELLING]
+def holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values occur in an array in ascending order."""
+    at = np.searchsorted(ordered, values)
+    return (at < len(ordered)) & (ordered[np.minimum(at, len(ordered) - 1)] == values) if len(ordered) else np.zeros(len(values), bool)
 
 
-def chains(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts of the given lengths as rows of CHAIN places, and which places are filled."""
-    rows = -(-lengths // CHAIN)
-    text_start = np.repeat(np.cumsum(rows) - rows, lengths) * CHAIN
-    place = text_start + np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    filled = np.zeros(rows.sum() * CHAIN, bool)
-    filled[place] = True
-    table = np.zeros(len(filled), codes.dtype)
-    table[place] = codes
-    return table.reshape(-1, CHAIN), filled.reshape(-1, CHAIN)
+def flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of features one after the other, and which list each is from."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter((f for x in lists for f in x), np.int64, int(sizes.sum())), np.repeat(np.arange(len(lists)), sizes)
+
+
+def chains(codes: np.ndarray, lengths: np.ndarray, margin: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts of the given lengths as rows of CHAIN places: the codes, which places are filled, and which count.
+
+    With a `margin`, each row repeats that many words of the rows before and after it,
+    which do not count there.
+    """
+    step = CHAIN - 2 * margin
+    rows = -(-lengths // step)
+    text = np.repeat(np.arange(len(lengths)), rows)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(rows) - rows, rows)
+    place = (number * step - margin)[:, None] + np.arange(CHAIN)
+    filled = (place >= 0) & (place < lengths[text][:, None])
+    table = np.zeros(place.shape, codes.dtype)
+    table[filled] = codes[(place + (np.cumsum(lengths) - lengths)[text][:, None])[filled]]
+    counts = filled & (np.arange(CHAIN) >= margin) & (np.arange(CHAIN) < CHAIN - margin)
+    return table, filled, counts
 
 
 def marginals(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,108 +102,121 @@ def marginals(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) -> tu
     forward, backward = np.empty_like(here), np.ones_like(here)
     forward[0] = here[0]
     for t in range(1, CHAIN):
-        forward[t] = here[t] * (enter + remain * forward[t - 1]) / (stay + leave * forward[t - 1])
+        before = here[t] * (enter + remain * forward[t - 1]) / (stay + leave * forward[t - 1])
+        forward[t] = np.where(filled[:, t - 1], before, here[t])
     for t in range(CHAIN - 1, 0, -1):
         after = here[t] * backward[t]
         backward[t - 1] = np.where(filled[:, t], (leave + remain * after) / (stay + enter * after), 1.0)
     odds = forward * backward
     before, after = forward[:-1], here[1:] * backward[1:]
     joint = np.stack([np.full_like(after, stay), enter * after, leave * before, remain * before * after])
-    joint *= filled[:, 1:].T / joint.sum(0)
+    joint *= (filled[:, 1:] & filled[:, :-1]).T / joint.sum(0)
     return (odds / (1 + odds)).T, joint.sum((1, 2)).reshape(2, 2)
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of the features that point to toxic words, and scores of the moves between states."""
+    """Weights of the features that point to toxic words, and scores of the moves between states.
+
+    `features` and `telling`, the features that make a word toxic, are in ascending order.
+    """
 
-    weights: dict[str, float]
+    features: np.ndarray
+    weights: np.ndarray
     bias: float
     moves: np.ndarray
-    telling: frozenset[str] = frozenset()
+    telling: np.ndarray
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
-    def emission(self, word: str) -> float:
-        return self.bias + sum(self.weights.get(f, 0.0) for f in marked_features(word, self.telling))
+    def emissions(self, words: Sequence[str]) -> np.ndarray:
+        """The score of the toxic state for each word."""
+        features, owner = flat([word_features(w) for w in words])
+        found = holds(self.features, features)
+        scores = np.bincount(owner[found], self.weights[np.searchsorted(self.features, features[found])], len(words))
+        telling = np.bincount(owner, holds(self.telling, features), len(words)) > 0
+        shared = self.weights[self.features == TELLING].sum()
+        return self.bias + scores + telling * shared
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Emission scores, remembered for words seen before; the memory is emptied when it is full."""
-        if len(self.known) > 500_000:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-        known = self.known
-        for w in set(words).difference(known):
-            known[w] = self.emission(w)
-        return np.fromiter(map(known.__getitem__, words), float, len(words))
+        new = list(set(words).difference(self.known))
+        self.known.update(zip(new, self.emissions(new).tolist()))
+        return np.fromiter(map(self.known.__getitem__, words), float, len(words))
 
     def tag(self, texts: list[str]) -> list[np.ndarray]:
         """Every word's probability of being toxic, per text."""
-        split = [WORD.findall(t.lower()) for t in texts]
-        lengths = np.array([len(w) for w in split], np.int64)
-        scores = [self.word_scores(w) for w in split]
-        table, filled = chains(np.concatenate([np.zeros(0), *scores]), lengths)
-        found = marginals(table, filled, self.moves)[0][filled] if len(table) else np.zeros(0)
+        words = [split(t) for t in texts]
+        lengths = np.array([len(w) for w in words], np.int64)
+        scores = self.word_scores([w for text in words for w in text])
+        table, filled, counts = chains(scores, lengths, MARGIN)
+        found = expectations(table, filled, self.moves)[0][counts] if len(table) else np.zeros(0)
         return np.split(found, np.cumsum(lengths)[:-1])
 
 
-def feature_counts(documents: Iterable[tuple[Iterable[str], bool]], most: int = 200_000) -> Iterator[tuple[Counter, Counter]]:
-    """In how many documents, and in how many toxic ones, each feature occurs; "" counts the documents.
-
-    `documents` are words and whether they are toxic.  The counts come in parts of about
-    `most` features, to be added up.
-    """
-    everywhere, in_toxic = Counter(), Counter()
-    for words, bad in documents:
-        found = {"", *(f for w in set(words) for f in word_features(w))}
-        everywhere.update(found)
-        if bad:
-            in_toxic.update(found)
-        if len(everywhere) > most:
-            yield everywhere, in_toxic
-            everywhere, in_toxic = Counter(), Counter()
-    yield everywhere, in_toxic
-
-
-def select_telling(counts: Iterable[tuple[str, int, int]], documents: int, toxic: int) -> frozenset[str]:
-    """Features that toxic documents contain far more often than their number explains.
+def select_telling(features: np.ndarray, n: np.ndarray, k: np.ndarray, documents: int, toxic: int) -> np.ndarray:
+    """Features that toxic documents contain far more often than their number explains, in ascending order.
 
-    `counts` holds each feature with its number of documents and of toxic ones.
+    Each feature occurs in `n` documents, `k` of them toxic.
     """
-    share, telling = toxic / max(documents, 1), set()
-    if 0 < share < 1:
-        for feature, n, k in counts:
-            if feature and k >= max(0.9 * n, 1):
-                ratio = k * np.log(k / (n * share)) + ((n - k) * np.log((n - k) / (n * (1 - share))) if n > k else 0.0)
-                if ratio >= EVIDENCE:
-                    telling.add(feature)
-    return frozenset(telling)
+    share = toxic / max(documents, 1)
+    if not 0 < share < 1:
+        return np.zeros(0, np.int64)
+    often = (k >= 0.9 * n) & (k > 0)
+    features, n, k = features[often], n[often], k[often]
+    clean = n - k
+    ratio = k * np.log(k / (n * share)) + clean * np.log(np.maximum(clean, 1) / (n * (1 - share)))
+    return np.sort(features[ratio >= EVIDENCE])
 
 
-def telling_features(docs: DataFrame, marked: DataFrame) -> frozenset[str]:
-    """The telling features of all documents in `docs` (`doc_id`, `text`) with a label in `marked` (`marked_id`, `toxic`).
+def document_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """`feature` and `n`, in how many rows of `text` it occurs; with `wanted`, only features that this filter lets through."""
+    sent = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
-    Only each document's different words are joined to the labels.
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, list[int]] = {}
+        counts: Counter = Counter()
+        for part in small_batches(parts):
+            texts = [set(split(t)) for t in part.column("text").to_pylist()]
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = list(set().union(*texts).difference(known))
+            features = [word_features(w) for w in new]
+            if sent is not None:
+                codes, owner = flat(features)
+                features = [[] for _ in new]
+                passing = may_hold(sent.value, codes)
+                for i, f in zip(owner[passing].tolist(), codes[passing].tolist()):
+                    features[i].append(f)
+            known.update(zip(new, features))
+            for words in texts:
+                counts.update({f for w in words for f in known[w]})
+            if len(counts) > REMEMBERED:
+                yield record(counts)
+                counts = Counter()
+        yield record(counts)
+
+    def record(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (counts, counts.values())], ["feature", "n"])
+
+    return texts.select("text").mapInArrow(batches, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+
+
+def telling_features(labelled: DataFrame) -> np.ndarray:
+    """The telling features of all labelled documents (`text`, `bad`).
+
+    Features are counted in the toxic documents first.  Only those frequent enough there
+    are then counted in all documents, so that few counts are shuffled.
     """
-
-    def listed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            words = [" ".join(set(WORD.findall(t.lower()))) for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(words, pa.string())], ["doc_id", "words"])
-
-    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((w.split(" ") if w else [], bad) for p in parts for w, bad in zip(p.column("words").to_pylist(), p.column("bad").to_pylist()))
-        for everywhere, in_toxic in feature_counts(rows):
-            columns = [pa.array(everywhere, pa.string()), pa.array(everywhere.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([in_toxic[f] for f in everywhere], pa.int64())], ["feature", "n", "k"])
-
-    words = docs.mapInArrow(listed, T.StructType([docs.schema["doc_id"], T.StructField("words", T.StringType())]))
-    labelled = words.join(marked, F.col("doc_id") == F.col("marked_id")).select("words", (F.col("toxic") != 0).alias("bad"))
-    counts = labelled.mapInArrow(counted, "feature string, n long, k long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    counts = stored(counts)
-    total = counts.filter("feature = ''").first()
-    if not total or not 0 < total.k < total.n:
-        return frozenset()
+    total = labelled.agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("k")).first()
+    if not 0 < total.k < total.n:
+        return np.zeros(0, np.int64)
     least = EVIDENCE / -np.log(total.k / total.n)
-    return select_telling(counts.filter((F.col("k") >= 0.9 * F.col("n")) & (F.col("k") >= float(least) - 1)).collect(), total.n, total.k)
+    in_toxic = stored(document_counts(labelled.filter("bad")).filter(F.col("n") >= float(least) - 1).withColumnRenamed("n", "k"))
+    everywhere = document_counts(labelled, bit_filter(in_toxic.select("feature")))
+    found = everywhere.join(in_toxic, "feature").filter(F.col("k") >= 0.9 * F.col("n")).toArrow()
+    return select_telling(*(found.column(c).to_numpy() for c in ("feature", "n", "k")), total.n, total.k)
 
 
 def expectations(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,29 +226,26 @@ def expectations(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) ->
     return np.concatenate([p[0] for p in parts]), sum(p[1] for p in parts)
 
 
-def fit(texts: list[str], toxic: list[int], telling: frozenset[str] | None = None) -> ToxicityModel:
-    """Label the words of the texts and fit the field to them by gradient ascent.
+def fit(documents: Sequence[np.ndarray], toxic: Sequence[int], words: np.ndarray, owned: Sequence[np.ndarray], telling: np.ndarray) -> ToxicityModel:
+    """Label the words of the documents and fit the field to them by gradient ascent.
 
-    `telling` are the features that make a word toxic, by default those of these texts.
-    Without toxic texts, or without clean ones, every word is taken to be clean.
+    `documents` are lists of words by their codes; `words` has every code once, in ascending order, and
+    `owned` the features of each.  Without toxic documents, clean ones or telling features,
+    every word is taken to be clean.
     """
     bad = np.array(toxic, bool)
-    vocabulary: dict[str, int] = {}
-    documents = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
-    if telling is None:
-        parts = feature_counts(((WORD.findall(t.lower()), b) for t, b in zip(texts, bad)), most=2**62)
-        everywhere, in_toxic = next(parts)
-        telling = select_telling(((f, n, in_toxic[f]) for f, n in everywhere.items()), len(bad), int(bad.sum()))
-    if bad.all() or not bad.any() or not telling:
-        return ToxicityModel({}, -8.0, np.zeros((2, 2)))
-
-    features: dict[str, int] = {TELLING: 0}
-    owned = [np.array([features.setdefault(f, len(features)) for f in marked_features(w, telling)], np.int32) for w in vocabulary]
-    of_word, feature = np.repeat(np.arange(len(owned)), [len(o) for o in owned]), np.concatenate(owned)
-    is_toxic = np.bincount(of_word, feature == features[TELLING], len(owned)) > 0
-    codes, lengths = np.concatenate(documents), np.array([len(d) for d in documents])
-    words, filled = chains(codes, lengths)
-    labels = chains((is_toxic[codes] & np.repeat(bad, lengths)).astype(float), lengths)[0]
+    if bad.all() or not bad.any() or not len(telling):
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -8.0, np.zeros((2, 2)), np.zeros(0, np.int64))
+    found, of_word = flat(owned)
+    is_toxic = np.bincount(of_word, holds(telling, found), len(owned)) > 0
+    features, feature = np.unique(np.concatenate([found, [TELLING] * int(is_toxic.sum())]), return_inverse=True)
+    of_word = np.concatenate([of_word, np.flatnonzero(is_toxic)])
+    del found
+
+    lengths = np.array([len(d) for d in documents])
+    codes = np.searchsorted(words, np.concatenate(documents)).astype(np.int32)
+    table, filled, _ = chains(codes, lengths)
+    labels = chains(is_toxic[codes] & np.repeat(bad, lengths), lengths)[0]
     seen_moves = np.zeros((2, 2))
     np.add.at(seen_moves, (labels[:, :-1].astype(int), labels[:, 1:].astype(int)), filled[:, 1:].astype(float))
 
@@ -212,41 +253,84 @@ def fit(texts: list[str], toxic: list[int], telling: frozenset[str] | None = Non
     speed = np.zeros(len(features) + 5)
     for _ in range(STEPS):
         emission = np.bincount(of_word, weights[feature], len(owned)) + bias
-        expected, expected_moves = expectations(emission[words], filled, moves)
-        missing = np.where(filled, labels - expected, 0.0)
-        by_word = np.bincount(words.ravel(), missing.ravel(), len(owned))
+        by_word, missing, expected_moves = np.zeros(len(owned)), 0.0, np.zeros((2, 2))
+        for i in range(0, len(table), 1024):
+            block = slice(i, i + 1024)
+            expected, steps = marginals(emission[table[block]], filled[block], moves)
+            lacking = np.where(filled[block], labels[block] - expected, 0.0)
+            by_word += np.bincount(table[block].ravel(), lacking.ravel(), len(owned))
+            missing, expected_moves = missing + lacking.sum(), expected_moves + steps
         slope = np.concatenate(
             [
                 np.bincount(feature, by_word[of_word], len(features)) - 0.1 * weights,
-                [missing.sum() - 0.1 * bias],
+                [missing - 0.1 * bias],
                 (seen_moves - expected_moves).ravel() - 0.1 * moves.ravel(),
             ]
         )
         speed += slope**2
         change = 0.8 * slope / np.sqrt(speed + 1e-8)
         weights, bias, moves = weights + change[:-5], bias + change[-5], moves + change[-4:].reshape(2, 2)
-    kept = {f: float(weights[i]) for f, i in features.items() if abs(weights[i]) > 0.01}
-    return ToxicityModel(kept, float(bias), moves, telling)
+    kept = np.abs(weights) > 0.01
+    return ToxicityModel(features[kept], weights[kept], float(bias), moves, telling)
+
+
+def fit_texts(texts: list[str], toxic: Sequence[int]) -> ToxicityModel:
+    """A model fitted to a few texts without Spark."""
+    tokens = [split(t) for t in texts]
+    vocabulary = sorted({word_features(w)[0]: w for t in tokens for w in t}.items())
+    everywhere, in_toxic = Counter(), Counter()
+    for t, bad in zip(tokens, toxic):
+        found = {f for w in t for f in word_features(w)}
+        everywhere.update(found)
+        if bad:
+            in_toxic.update(found)
+    counts = np.array([(f, n, in_toxic[f]) for f, n in everywhere.items()], np.int64).reshape(-1, 3)
+    telling = select_telling(*counts.T, len(texts), sum(map(bool, toxic)))
+    documents = [np.array([word_features(w)[0] for w in t], np.int64) for t in tokens]
+    return fit(documents, toxic, np.array([c for c, _ in vocabulary], np.int64), [np.array(word_features(w), np.int64) for _, w in vocabulary], telling)
+
+
+def coded(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`doc_id`, `bad` and the `words` of every row as codes; and each different word's `code` with its `features`."""
+
+    def documents(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(parts):
+            words = [[code("=" + w) for w in split(t)] for t in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("bad"), pa.array(words, pa.list_(pa.int64()))], ["doc_id", "bad", "words"])
+
+    def vocabulary(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(parts):
+            features = [word_features(w) for w in set().union(*(split(t) for t in part.column("text").to_pylist()))]
+            columns = [pa.array([f[0] for f in features], pa.int64()), pa.array(features, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["code", "features"])
+
+    rows = texts.select("doc_id", "bad", "text")
+    schema = T.StructType([rows.schema["doc_id"], rows.schema["bad"], *T.StructType.fromDDL("words array<long>").fields])
+    return rows.mapInArrow(documents, schema), rows.mapInArrow(vocabulary, "code long, features array<long>").dropDuplicates(["code"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most_documents: int = 6000) -> ToxicityModel:
     """A model from labelled documents.
 
     All of them tell which words are toxic; the field's weights are fitted to at most about
-    `most_documents`, drawn by a hash of their ids.  `usable` is a condition on `doc_id`
-    that a document must meet to be learned from.  Rows with a null label or id are left out.
+    `most_documents`, drawn by a hash of their ids.  They reach the driver as codes of their
+    words.  `usable` is a condition on `doc_id` that a document must meet to be learned
+    from.  Rows with a null label or id are left out.
     """
     marked = labels.filter("doc_id is not null and toxic is not null")
-    rows = docs.filter("doc_id is not null").select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = docs.filter("doc_id is not null").select("doc_id", F.col("text").cast("string"))
     if usable is not None:
         marked, rows = marked.filter(usable), rows.filter(usable)
-    share = most_documents / max(marked.count(), 1)
-    drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(share, 1.0))
-    named = lambda labelled: labelled.select(F.col("doc_id").alias("marked_id"), "toxic")
-    telling = telling_features(rows, named(marked))
-    sample = rows.join(F.broadcast(named(marked.filter(drawn))), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "toxic")
-    found = sorted(sample.collect())
-    return fit([r.text for r in found], [r.toxic for r in found], telling)
+    number = marked.count()
+    drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(most_documents / max(number, 1), 1.0))
+    sent = lambda part, few: F.broadcast(part) if few else part
+    named = marked.select(F.col("doc_id").alias("marked_id"), (F.col("toxic") != 0).alias("bad"), drawn.alias("drawn"))
+    labelled = lambda part, few: rows.join(sent(part, few), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "bad")
+    telling = telling_features(labelled(named, number <= MOST_SENT))
+    documents, vocabulary = coded(labelled(named.filter("drawn"), True))
+    found, words = documents.orderBy("doc_id").toArrow(), vocabulary.orderBy("code").toArrow()
+    lists = lambda column: [x.values.to_numpy() for x in column]
+    return fit(lists(found.column("words")), found.column("bad").to_pylist(), words.column("code").to_numpy(), lists(words.column("features")), telling)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -255,13 +339,12 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     Null, empty and wordless texts score 0.
     """
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            if not len(part):
-                continue
+        for part in small_batches(parts):
             texts = [t or "" for t in part.column(text).to_pylist()]
-            found = [p for i in range(0, len(texts), 500) for p in model.tag(texts[i : i + 500])]
+            found = sent.value.tag(texts)
             scores = pa.array([float(p.max()) if len(p) else 0.0 for p in found])
             places = [
                 [{"start": m.start(), "end": m.end()} for m, q in zip(WORD.finditer(t), p) if q >= 0.5]
