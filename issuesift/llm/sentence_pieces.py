@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from issuesift.llm.expressions import small_batches
+from issuesift.llm.expressions import let, small_batches
 
 SPACE = "▁"
 #: Pieces never reach over the start of a run of spaces, a tab or a line feed.
@@ -102,30 +102,32 @@ def encode(docs: DataFrame, model: bytes, dictionary_words: int = 100_000) -> Da
     empty texts have no pieces.
     """
     spark = docs.sparkSession
-    known = encode_words(frequent_words(docs, dictionary_words), piece_table(spark, model)).filter("ids is not null")
-    dictionary = spark.sparkContext.broadcast({r.word: np.array(r.ids, "<i4").tobytes() for r in known.collect()})
+    found = encode_words(frequent_words(docs, dictionary_words), piece_table(spark, model)).filter("ids is not null").toArrow().combine_chunks()
+    words, lists = (found.column(c).combine_chunks() for c in ("word", "ids"))
+    dictionary = spark.sparkContext.broadcast((words, pa.ListArray.from_arrays(offsets(lists), lists.flatten())))
 
-    def rare(words: list[str]) -> Iterator[bytes]:
+    def rare(words: list[str]) -> Iterator[list[int]]:
         """A word after a line feed or tab has no space in front; a line feed keeps the encoder from adding one."""
         texts = [w[1:].replace(SPACE, " ") if w[0] == SPACE and w != SPACE else "\n" + w for w in words]
         for word, ids in zip(words, load(model).encode(texts, num_threads=1)):
-            yield np.array(ids if word[0] == SPACE and word != SPACE else ids[2:], "<i4").tobytes()
+            yield ids if word[0] == SPACE and word != SPACE else ids[2:]
 
-    def ids(texts: list[str | None], table: dict[str, bytes]) -> pa.ListArray:
+    def ids(texts: list[str | None]) -> pa.ListArray:
+        known, pieces = dictionary.value
         split = re.compile(WORD).findall
-        known = [split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        unknown = list(set().union(*known).difference(table))
-        table.update(zip(unknown, rare(unknown)))
-        found = [b"".join(map(table.__getitem__, words)) for words in known]
-        for word in unknown:
-            del table[word]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        words = [split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        every = pa.array([w for text in words for w in text], pa.string()).dictionary_encode()
+        place = pc.fill_null(pc.index_in(every.dictionary, value_set=known), -1).to_numpy().copy()
+        unknown = np.flatnonzero(place < 0)
+        place[unknown] = len(known) + np.arange(len(unknown))
+        pieces = pa.concat_arrays([pieces, pa.array(rare(every.dictionary.take(unknown).to_pylist()), pieces.type)])
+        found = pieces.take(pa.array(place[every.indices.to_numpy()]))
+        ends = np.concatenate([[0], np.cumsum([len(text) for text in words])])
+        return pa.ListArray.from_arrays(offsets(found).take(pa.array(ends)), found.flatten())
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = dict(dictionary.value)
         for part in small_batches(parts):
-            yield part.append_column("piece_ids", ids(part.column("text").to_pylist(), table))
+            yield part.append_column("piece_ids", ids(part.column("text").to_pylist()))
 
     rows = docs.drop("piece_ids").withColumn("text", F.col("text").cast("string"))
     return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, *T.StructType.fromDDL("piece_ids array<int>").fields]))
@@ -135,25 +137,20 @@ def decode(rows: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "d
     """The rows with the text their piece ids stand for.
 
     Control pieces and null ids stand for nothing.  The sign for a visible space comes
-    back as a space, as the model itself has it.
+    back as a space, as the model itself has it.  Pieces are looked up as hexadecimal
+    digits, because some stand for single bytes of a character.
     """
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = load(model)
-        silent = lambda i: m.is_control(i) or m.is_unknown(i)
-        piece = lambda i: bytes([int(m.id_to_piece(i)[3:5], 16)]) if m.is_byte(i) else m.id_to_piece(i).replace(SPACE, " ").encode()
-        table = pa.array([b"" if silent(i) else piece(i) for i in range(m.get_piece_size())], pa.binary())
-        for part in small_batches(parts):
-            lists = pc.fill_null(part.column(ids), pa.scalar([], part.column(ids).type))
-            pieces = pc.fill_null(table.take(lists.flatten()), b"")
-            joined = pc.binary_join(pa.ListArray.from_arrays(offsets(lists), pieces), b"")
-            yield part.append_column(text, pa.array([t[1:].decode(errors="replace") for t in joined.to_pylist()], pa.string()))
-
-    rows = rows.drop(text)
-    return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, T.StructField(text, T.StringType())]))
+    m = load(model)
+    silent = lambda i: m.is_control(i) or m.is_unknown(i)
+    digits = lambda i: m.id_to_piece(i)[3:5] if m.is_byte(i) else m.id_to_piece(i).replace(SPACE, " ").encode().hex()
+    table = ["" if silent(i) else digits(i) for i in range(m.get_piece_size())]
+    pieces = rows.sparkSession.createDataFrame([(table,)], "all_pieces array<string>")
+    joined = let(pieces.scalar(), lambda found: F.array_join(F.transform(ids, lambda i: F.get(found, i)), ""))
+    decoded = F.make_valid_utf8(F.substring(F.unhex(joined), 2, 2**31 - 1).cast("string"))
+    return rows.drop(text).withColumn(text, F.coalesce(decoded, F.lit("")))
 
 
 def offsets(lists: pa.ListArray) -> pa.Array:
     """Where each list starts in the flattened values."""
-    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
     return pa.array(np.cumsum([0, *sizes]), pa.int32())
