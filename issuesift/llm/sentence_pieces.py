@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from issuesift.llm.expressions import let, small_batches
+from issuesift.llm.expressions import small_batches
 
 SPACE = "▁"
 #: Pieces never reach over the start of a run of spaces, a tab or a line feed.
@@ -145,9 +145,10 @@ def decode(rows: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "d
     digits = lambda i: m.id_to_piece(i)[3:5] if m.is_byte(i) else m.id_to_piece(i).replace(SPACE, " ").encode().hex()
     table = ["" if silent(i) else digits(i) for i in range(m.get_piece_size())]
     pieces = rows.sparkSession.createDataFrame([(table,)], "all_pieces array<string>")
-    joined = let(pieces.scalar(), lambda found: F.array_join(F.transform(ids, lambda i: F.get(found, i)), ""))
+    joined = F.array_join(F.transform(ids, lambda i: F.get("all_pieces", i)), "")
     decoded = F.make_valid_utf8(F.substring(F.unhex(joined), 2, 2**31 - 1).cast("string"))
-    return rows.drop(text).withColumn(text, F.coalesce(decoded, F.lit("")))
+    rows = rows.drop(text).withColumn("all_pieces", pieces.scalar())
+    return rows.withColumn(text, F.coalesce(decoded, F.lit(""))).drop("all_pieces")
 
 
 def offsets(lists: pa.ListArray) -> pa.Array:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -226,24 +226,24 @@ def expectations(emission: np.ndarray, filled: np.ndarray, moves: np.ndarray) ->
     return np.concatenate([p[0] for p in parts]), sum(p[1] for p in parts)
 
 
-def fit(documents: Sequence[np.ndarray], toxic: Sequence[int], words: np.ndarray, owned: Sequence[np.ndarray], telling: np.ndarray) -> ToxicityModel:
-    """Label the words of the documents and fit the field to them by gradient ascent.
+def fit(texts: pa.ListArray, toxic: Sequence[int], words: np.ndarray, owned: pa.ListArray, telling: np.ndarray) -> ToxicityModel:
+    """Label the words of the texts and fit the field to them by gradient ascent.
 
-    `documents` are lists of words by their codes; `words` has every code once, in ascending order, and
-    `owned` the features of each.  Without toxic documents, clean ones or telling features,
+    `texts` are lists of words by their codes; `words` has every code once, in ascending order, and
+    `owned` the features of each.  Without toxic texts, clean ones or telling features,
     every word is taken to be clean.
     """
     bad = np.array(toxic, bool)
     if bad.all() or not bad.any() or not len(telling):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -8.0, np.zeros((2, 2)), np.zeros(0, np.int64))
-    found, of_word = flat(owned)
+    found, of_word = owned.flatten().to_numpy(), np.repeat(np.arange(len(owned)), owned.value_lengths().to_numpy())
     is_toxic = np.bincount(of_word, holds(telling, found), len(owned)) > 0
     features, feature = np.unique(np.concatenate([found, [TELLING] * int(is_toxic.sum())]), return_inverse=True)
     of_word = np.concatenate([of_word, np.flatnonzero(is_toxic)])
-    del found
+    feature, of_word = feature.astype(np.int32), of_word.astype(np.int32)
 
-    lengths = np.array([len(d) for d in documents])
-    codes = np.searchsorted(words, np.concatenate(documents)).astype(np.int32)
+    lengths = texts.value_lengths().to_numpy()
+    codes = np.searchsorted(words, texts.flatten().to_numpy()).astype(np.int32)
     table, filled, _ = chains(codes, lengths)
     labels = chains(is_toxic[codes] & np.repeat(bad, lengths), lengths)[0]
     seen_moves = np.zeros((2, 2))
@@ -286,8 +286,9 @@ def fit_texts(texts: list[str], toxic: Sequence[int]) -> ToxicityModel:
             in_toxic.update(found)
     counts = np.array([(f, n, in_toxic[f]) for f, n in everywhere.items()], np.int64).reshape(-1, 3)
     telling = select_telling(*counts.T, len(texts), sum(map(bool, toxic)))
-    documents = [np.array([word_features(w)[0] for w in t], np.int64) for t in tokens]
-    return fit(documents, toxic, np.array([c for c, _ in vocabulary], np.int64), [np.array(word_features(w), np.int64) for _, w in vocabulary], telling)
+    codes = pa.array([[word_features(w)[0] for w in t] for t in tokens], pa.list_(pa.int64()))
+    owned = pa.array([word_features(w) for _, w in vocabulary], pa.list_(pa.int64()))
+    return fit(codes, toxic, np.array([c for c, _ in vocabulary], np.int64), owned, telling)
 
 
 def coded(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -328,9 +329,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most
     labelled = lambda part, few: rows.join(sent(part, few), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "bad")
     telling = telling_features(labelled(named, number <= MOST_SENT))
     documents, vocabulary = coded(labelled(named.filter("drawn"), True))
-    found, words = documents.orderBy("doc_id").toArrow(), vocabulary.orderBy("code").toArrow()
-    lists = lambda column: [x.values.to_numpy() for x in column]
-    return fit(lists(found.column("words")), found.column("bad").to_pylist(), words.column("code").to_numpy(), lists(words.column("features")), telling)
+    found, words = documents.orderBy("doc_id").toArrow().combine_chunks(), vocabulary.orderBy("code").toArrow().combine_chunks()
+    lists = lambda table, column: pa.concat_arrays(table.column(column).chunks) if len(table) else pa.array([], pa.list_(pa.int64()))
+    return fit(lists(found, "words"), found.column("bad").to_pylist(), words.column("code").to_numpy(), lists(words, "features"), telling)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
