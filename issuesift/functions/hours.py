@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d|1\d|2[0-3])\.json\.gz$"
+ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d|1\d|2[0-3])\.json\.gz\z"
 
 
 def archive_hour_start(name: Column | str) -> Column:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# `\z` is the very end; `$` would also match before a final line break.
 # yyyy-MM-ddTHH:mm:ss, an optional fraction of any length, then Z or +hh:mm.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 _PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-DECIMAL_DIGITS = r"^[0-9]+$"
+DECIMAL_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -377,7 +377,7 @@ def watermark_late_audit(spark: SparkSession, tables_dir: str, delay_hours: int
     Files are taken in archive-hour order, as a stream receives them.  The
     watermark when a file arrives is the latest event time of all earlier
     files minus the delay; an event is beyond it when its hourly window ended
-    at or before that watermark.  Per-file maxima are one row per file, so the
+    before that watermark.  Per-file maxima are one row per file, so the
     running maximum is a window over that small table, which is joined back to
     the events.
     """
@@ -398,7 +398,7 @@ def watermark_late_audit(spark: SparkSession, tables_dir: str, delay_hours: int
     side = marks.select("source_file", "_watermark")
     window_end = F.date_trunc("hour", "t") + F.expr("INTERVAL 1 HOUR")
     late = events.join(side, "source_file").groupBy("source_file").agg(
-        F.count_if(window_end <= F.col("_watermark")).alias("n_beyond_watermark")
+        F.count_if(window_end < F.col("_watermark")).alias("n_beyond_watermark")
     )
     return marks.join(late, "source_file", "left").select(
         "source_file",
@@ -424,7 +424,7 @@ m AS (
             - INTERVAL 12 HOUR AS watermark
   FROM f)
 SELECT m.source_file, m.hour_start, m.n_events, m.n_timed,
-       count(*) FILTER (WHERE date_trunc('hour', e.t) + INTERVAL 1 HOUR <= m.watermark) AS n_beyond_watermark
+       count(*) FILTER (WHERE date_trunc('hour', e.t) + INTERVAL 1 HOUR < m.watermark) AS n_beyond_watermark
 FROM m JOIN e USING (source_file)
 GROUP BY m.source_file, m.hour_start, m.n_events, m.n_timed
 """

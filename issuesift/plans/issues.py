@@ -9,6 +9,8 @@ reduced where it is read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from issuesift.functions.values import iso_instant
 from issuesift.models import features as ft
 from issuesift.models import naive_bayes as nb
 from issuesift.models.evaluation import confusion_matrix
+from issuesift.operators.union import union_all
 from issuesift.plans.sqlparts import NB_FIT_SQL, classify_sql, iso_instant_sql, text_sql, tokens_sql
 from issuesift.session import spread_to_cores
-from issuesift.sources.tables import read_repo_events, read_training_export
+from issuesift.sources.tables import read_new_issues, read_repo_events, read_training_export
 from issuesift.sources.training import export_times_to_timestamps
 
 
@@ -193,3 +196,29 @@ CROSS JOIN (SELECT unnest(['bug', 'feature', 'question']) AS predicted) p
 LEFT JOIN (SELECT actual, predicted, count(*) AS n FROM pred GROUP BY ALL) c
   ON c.actual = a.actual AND c.predicted = p.predicted
 """
+
+
+ISSUE_TEXT_COLUMNS = ("issue_id", "title", "body")
+
+
+def append_issue_tables(spark: SparkSession, tables_dir: str, tables: Sequence[DataFrame] | None = None) -> DataFrame:
+    """Every row of any number of issue tables: `issue_id`, `title` and `body`, matched by position.
+
+    By default the issues of all events, of the training export and the unseen ones.
+    """
+    if tables is None:
+        issue = F.col("payload.issue")
+        tables = [
+            read_repo_events(spark, tables_dir).filter(issue["id"].isNotNull()).select(issue["id"], issue["title"], issue["body"]),
+            read_training_export(spark, tables_dir).select("Issue_ID", "title", "body"),
+            read_new_issues(spark, tables_dir).select("issue_id", "title", "body"),
+        ]
+    return union_all(tables).toDF(*ISSUE_TEXT_COLUMNS)
+
+
+APPEND_ISSUE_TABLES_SQL = """
+SELECT payload.issue.id AS issue_id, payload.issue.title AS title, payload.issue.body AS body
+FROM repo_events WHERE payload.issue.id IS NOT NULL
+UNION ALL SELECT Issue_ID, title, body FROM training_export
+UNION ALL SELECT issue_id, title, body FROM new_issues
+"""

@@ -10,6 +10,7 @@ a lost executor recomputes from Parquet rather than from the raw text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -264,27 +265,28 @@ def fitting_rows(train: DataFrame, most: int = MAX_FITTING_ROWS) -> DataFrame:
     return train if share >= 1 else train.filter(F.pmod(F.xxhash64("tokens", "label_code"), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def fit_svm(docs: DataFrame) -> svm.OneVsOneSVM:
+    """A one-vs-one linear SVM over the vocabulary of labelled documents."""
+    train = fitting_rows(docs)
+    return svm.fit_linear_svm(train, ft.count_vectorizer(ft.vocabulary_terms(train)))
+
+
 def linear_svm_predictions(docs: DataFrame) -> DataFrame:
     """One-vs-one linear SVM over the training side's vocabulary."""
-    train = fitting_rows(docs.filter(~F.col("is_test")))
-    terms = ft.vocabulary_terms(train)
-    model = svm.fit_linear_svm(train, ft.count_vectorizer(terms))
+    model = fit_svm(docs.filter(~F.col("is_test")))
     return _labelled(svm.predict(model, docs.filter(F.col("is_test")), ("row_id", "label")))
 
 
+def fit_forest(docs: DataFrame) -> forest.TextForest:
+    """A random forest over the vocabulary of labelled documents."""
+    train = fitting_rows(docs)
+    return forest.fit_text_forest(train, ft.count_vectorizer(ft.vocabulary_terms(train)))
+
+
 def random_forest_predictions(docs: DataFrame) -> DataFrame:
     """Random forest over the training side's vocabulary."""
-    train = fitting_rows(docs.filter(~F.col("is_test")))
-    terms = ft.vocabulary_terms(train)
-    vectorizer = ft.count_vectorizer(terms)
-    vectors = spread_to_cores(vectorizer.transform(train.select("label_code", "tokens"))).cache()
-    try:
-        model = forest.fit_random_forest(vectors)
-    finally:
-        vectors.unpersist()
-    test = vectorizer.transform(docs.filter(F.col("is_test")).select("row_id", "label", "tokens"))
-    scored = model.setPredictionCol("_pred").transform(test)
-    return _labelled(scored.select("row_id", "label", F.col("_pred").cast("int").alias("predicted_code")))
+    model = fit_forest(docs.filter(~F.col("is_test")))
+    return _labelled(forest.predict(model, docs.filter(F.col("is_test")), ("row_id", "label")))
 
 
 PREDICTORS = {
@@ -433,9 +435,7 @@ def label_new_issues_linear_svm(spark: SparkSession, tables_dir: str) -> DataFra
 
     The vectorizer (vocabulary) and the pairwise models are saved for reuse.
     """
-    train = fitting_rows(_stored_documents(spark, tables_dir))
-    terms = ft.vocabulary_terms(train)
-    model = svm.fit_linear_svm(train, ft.count_vectorizer(terms))
+    model = fit_svm(_stored_documents(spark, tables_dir))
     model.save(run_path(spark, "models/linear_svm"))
     pred = svm.predict(model, _issues_to_label(spark, tables_dir), ("issue_id",))
     return pred.select("issue_id", code_to_label("predicted_code").alias("predicted"))
@@ -446,18 +446,44 @@ def label_new_issues_random_forest(spark: SparkSession, tables_dir: str) -> Data
 
     The vectorizer (vocabulary) and the forest are saved for reuse.
     """
-    train = fitting_rows(_stored_documents(spark, tables_dir))
-    terms = ft.vocabulary_terms(train)
-    vectorizer = ft.count_vectorizer(terms)
-    vectors = spread_to_cores(vectorizer.transform(train.select("label_code", "tokens"))).cache()
-    try:
-        model = forest.fit_random_forest(vectors)
-    finally:
-        vectors.unpersist()
-    base = run_path(spark, "models/random_forest")
-    vectorizer.write().overwrite().save(f"{base}/vectorizer")
-    model.write().overwrite().save(f"{base}/forest")
-    scored = model.setPredictionCol("_pred").transform(
-        vectorizer.transform(_issues_to_label(spark, tables_dir))
+    model = fit_forest(_stored_documents(spark, tables_dir))
+    model.save(run_path(spark, "models/random_forest"))
+    pred = forest.predict(model, _issues_to_label(spark, tables_dir), ("issue_id",))
+    return pred.select("issue_id", code_to_label("predicted_code").alias("predicted"))
+
+
+def save_issue_models(spark: SparkSession, tables_dir: str) -> str:
+    """Fit all three classifiers on the whole export, save them and return their folder."""
+    docs, folder = _stored_documents(spark, tables_dir), run_path(spark, "models/issues")
+    nb.fit_naive_bayes(docs).save(f"{folder}/naive_bayes")
+    fit_svm(docs).save(f"{folder}/linear_svm")
+    fit_forest(docs).save(f"{folder}/random_forest")
+    return folder
+
+
+@dataclass
+class IssueModels:
+    """The three saved classifiers, ready to label issues."""
+
+    naive_bayes: nb.NaiveBayesModel
+    linear_svm: svm.OneVsOneSVM
+    random_forest: forest.TextForest
+
+    def label(self, issues: DataFrame) -> DataFrame:
+        """`issue_id`, `repo_name` and each model's class for issues with `title` and `body`; ids are unique."""
+        kept = ("issue_id", "repo_name", "tokens")
+        docs = issues.select("issue_id", "repo_name", tokenize(assemble_text(ISSUE_TEXT)).alias("tokens"))
+        docs = svm.predict(self.linear_svm, docs, kept).withColumnRenamed("predicted_code", "linear_svm")
+        docs = forest.predict(self.random_forest, docs, (*kept, "linear_svm")).withColumnRenamed("predicted_code", "random_forest")
+        found = nb.predict(self.naive_bayes, docs, "issue_id", ("repo_name", "linear_svm", "random_forest"))
+        found = found.withColumnRenamed("predicted_code", "naive_bayes")
+        return found.select("issue_id", "repo_name", *(code_to_label(m).alias(m) for m in ("naive_bayes", "linear_svm", "random_forest")))
+
+
+def load_issue_models(spark: SparkSession, folder: str) -> IssueModels:
+    """The classifiers that `save_issue_models` stored."""
+    return IssueModels(
+        nb.load_naive_bayes(spark, f"{folder}/naive_bayes"),
+        svm.load_linear_svm(spark, f"{folder}/linear_svm"),
+        forest.load_text_forest(f"{folder}/random_forest"),
     )
-    return scored.select("issue_id", code_to_label(F.col("_pred").cast("int")).alias("predicted"))

@@ -170,3 +170,14 @@ TRAINING_EXPORT = T.StructType(
         T.StructField("label", _S),
     ]
 )
+
+# An unseen issue, to be classified.
+NEW_ISSUE = T.StructType(
+    [
+        T.StructField("issue_id", _L),
+        T.StructField("repo_name", _S),
+        T.StructField("title", _S),
+        T.StructField("body", _S),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)

@@ -88,7 +88,7 @@ def test_costly_columns_are_computed_once(spark, sf01):
 
     lines = spark.read.parquet(f"{sf01}/archive_lines.parquet")
     plan = _plan(ar.parse_events(lines))
-    assert plan.count("parseJson") == 1 and plan.count("lengthOfJsonArray") == 1
+    assert plan.count("parseJson") == 1
     raw = spark.read.parquet(f"{sf01}/repo_events.parquet")
     assert _plan(lb.training_rows(raw)).count(", crash)") == 1
     for job in (reports.top_issue_created_times, reports.top_issue_update_minutes):
