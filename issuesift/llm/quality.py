@@ -4,6 +4,8 @@ Fixed rules reject texts that are short or mostly repeat themselves.  The rest a
 judged against others of their language and source: quantile sketches describe how
 each measure is spread there, and a text far outside the usual range is rejected.
 The sketches are built per task and merged, so a hot source costs no more than others.
+They are merged further into one per language and one for the corpus; a group too small to
+tell what is usual is judged by the next larger one.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from issuesift.llm.expressions import WHITE_SPACE, let, stored, without, words
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
+#: Texts that a group needs to set its own limits.
+LEAST_TEXTS = 100
 
 #: For each measure the quantiles between which its width is taken, the least width, and how
 #: many widths a text may lie beyond the second quantile; below it if that is the lower one.
@@ -67,15 +71,24 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def usual_ranges(judged: DataFrame) -> DataFrame:
-    """The limits of every measure per language and source, `limit<i>` for the i-th of LIMITS."""
+    """The limits of every measure per language and source, `limit<i>` for the i-th of LIMITS.
+
+    Each group takes them from the smallest of its own texts, its language's and all texts that has LEAST_TEXTS.
+    """
     measures = dict.fromkeys(m for m, *_ in LIMITS)
-    groups = judged.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m).alias(m) for m in measures))
+    sketches = (F.kll_sketch_agg_double(m).alias(m) for m in measures)
+    groups = judged.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("texts"), *sketches)
     at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
     limits = []
     for i, (m, near, far, least_width, reach) in enumerate(LIMITS):
         width = F.greatest(F.abs(at(m, far) - at(m, near)), F.lit(least_width))
         limits.append((at(m, far) + (reach if far > near else -reach) * width).alias(f"limit{i}"))
-    return groups.select("lang", "source", *limits)
+    groups = stored(groups.select("lang", "source", "level", (F.col("texts") >= LEAST_TEXTS).alias("enough"), F.struct(*limits).alias("limits")))
+    own, language = (groups.filter(F.col("level") == level).alias(name) for level, name in ((0, "own"), (1, "language")))
+    every = groups.filter("level = 3").select("limits").scalar()
+    nested = own.join(language, F.col("own.lang").eqNullSafe(F.col("language.lang")))
+    chosen = F.when(F.col("own.enough"), F.col("own.limits")).when(F.col("language.enough"), F.col("language.limits")).otherwise(every)
+    return nested.select("own.lang", "own.source", chosen.alias("limits")).select("lang", "source", "limits.*")
 
 
 def judge(docs: DataFrame) -> DataFrame:
