@@ -99,8 +99,9 @@ def render_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weighted-sampling fingerprints of every document and an edited copy, with likenesses."""
-    return weighted_sampling.fingerprint_with_edits(read_table(spark, tables_dir, "documents"))
+    """The weighted-sampling fingerprint of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return weighted_sampling.fingerprints(docs, {"text": "fingerprint"})
 
 
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

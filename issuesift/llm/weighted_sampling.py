@@ -9,70 +9,118 @@ smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from issuesift.llm.expressions import let, words
+from issuesift.llm.expressions import let, small_batches, words
 
 #: The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), here 0.044.
 SAMPLES = 128
-#: Samples aggregated side by side; more would make code too long for the JVM to compile well.
-BLOCK = 16
-LOWEST_ID = -(2**63)
+#: Terms sampled at a time, so that their variates stay in the processor's cache.
+BLOCK = 256
+#: Odd multipliers that turn one 32-bit number into others unrelated to it.
+SPREAD = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 
 
-def weighted_terms(text: Column) -> Column:
-    """Hashes of the text's word pairs, each with its number of occurrences.
+def term_hashes(text: Column) -> Column:
+    """Hashes of the text's word pairs in order, repeats included.
 
     Letters count as lower case.  A single word is a term of its own.
     """
-    pair = lambda t: F.transform(
+    pairs = lambda t: F.transform(
         F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(1))), lambda w, i: F.xxhash64(w, F.get(t, i + 1))
     )
-    hashes = let(words(F.lower(text)), lambda t: F.when(F.size(t) > 0, pair(t)).otherwise(F.array().cast("array<bigint>")))
-    last = lambda s: F.filter(
-        F.transform(s, lambda h, i: F.when(F.get(s, i + 1).eqNullSafe(h), None).otherwise(F.struct(h.alias("term"), i.alias("at")))),
-        lambda x: x.isNotNull(),
-    )
-    counted = lambda ends: F.transform(
-        ends,
-        lambda e, i: F.struct(
-            e["term"].alias("term"), (e["at"] - F.coalesce(F.get(ends, i - 1)["at"], F.lit(-1))).cast("double").alias("weight")
-        ),
-    )
-    return let(F.sort_array(hashes), lambda s: let(last(s), counted))
+    return let(words(F.lower(text)), lambda t: F.when(F.size(t) > 0, pairs(t)).otherwise(F.array().cast("array<bigint>")))
+
+
+def mixed(bits: np.ndarray) -> np.ndarray:
+    """32-bit numbers spread evenly over all 32-bit numbers (the last step of MurmurHash3)."""
+    bits = bits ^ (bits >> 16)
+    bits *= np.uint32(0x85EBCA6B)
+    bits ^= bits >> 13
+    bits *= np.uint32(0xC2B2AE35)
+    bits ^= bits >> 16
+    return bits
+
 
+def uniform(bits: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded, from the upper 23 bits."""
+    return ((bits >> 9).view(np.int32).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-23)
 
-def sample(term: Column, weight: Column, number: Column) -> Column:
-    """A sortable value for one term: its rank in the high bits, the sampled element in the low 32.
 
-    With r and c from Gamma(2, 1) and b uniform, the element is (term, t) with
-    t = floor(log(weight) / r + b), and its rank is log(c) - r * (t - b + 1).
+def samples(terms: np.ndarray, weights: list[np.ndarray]) -> list[np.ndarray]:
+    """For each version of a document, the element that every sample draws.
+
+    `terms` are different hashes in ascending order; `weights` hold each version's number
+    of occurrences of every term.  All versions share the variates.  With r and c from
+    Gamma(2, 1) and b uniform, the element is (term, t) with t = floor(log(weight) / r + b),
+    and its rank is log(c) - r * (t - b + 1).
     """
-    first = F.xxhash64(term, number)
-    second = F.xxhash64(first)
-    uniform = lambda h, shift: (F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(0x1FFFFF)) + 0.5) / 2.0**21
-    r = -F.log(uniform(first, 0) * uniform(first, 21))
-    c = -F.log(uniform(second, 0) * uniform(second, 21))
-    b = uniform(first, 42)
-    t = F.floor(F.log(weight) / r + b)
-    rank = F.log(c) - r * (t - b + 1)
-    element = F.xxhash64(first, t).bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.shiftleft(F.floor((rank + 1024.0) * 2.0**19), 32).bitwiseOR(element)
-
-
-def signatures(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """`keys` and `signature`: the samples of each key's terms as 8 hexadecimal digits each, or "" without terms.
-
-    Every row of `terms` has a `term` and its `weight`.  `samples` is a multiple of BLOCK.
+    number = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint32))[:, None]
+    row = np.arange(SAMPLES)
+    lowest = [np.full(SAMPLES, np.inf, np.float32) for _ in weights]
+    drawn = [np.zeros(SAMPLES, np.uint32) for _ in weights]
+    for start in range(0, len(terms), BLOCK):
+        element = mixed(terms[start : start + BLOCK].astype(np.uint32) ^ number)
+        other = mixed(element + SPREAD[0])
+        r = -np.log(uniform(element) * uniform(element * SPREAD[0]))
+        b = uniform(element * SPREAD[1])
+        c = np.log(-np.log(uniform(other) * uniform(other * SPREAD[0])))
+        once = c - r * (1 - b)
+        for version, counts in enumerate(weights):
+            counts = counts[start : start + BLOCK]
+            logs = np.log(np.maximum(counts, 1)).astype(np.float32)
+            rank = np.where(counts > 0, once, np.float32(np.inf))
+            more = np.flatnonzero(counts > 1)
+            if len(more):
+                t = np.floor(logs[more] / r[:, more] + b[:, more])
+                rank[:, more] = c[:, more] - r[:, more] * (t - b[:, more] + 1)
+            first = rank.argmin(axis=1)
+            t = np.floor(logs[first] / r[row, first] + b[row, first]).astype(np.uint32)
+            better = rank[row, first] < lowest[version]
+            lowest[version] = np.where(better, rank[row, first], lowest[version])
+            drawn[version] = np.where(better, element[row, first] ^ t, drawn[version])
+    return drawn
+
+
+def signatures(versions: list[np.ndarray]) -> list[str]:
+    """The samples of each version's terms as 8 hexadecimal digits each, or "" without terms."""
+    terms, place = np.unique(np.concatenate(versions), return_inverse=True)
+    ends = np.cumsum([len(v) for v in versions])
+    weights = [np.bincount(place[end - len(v) : end], minlength=len(terms)) for v, end in zip(versions, ends)]
+    drawn = samples(terms, weights)
+    return [d.astype(">u4").tobytes().hex() if len(v) else "" for v, d in zip(versions, drawn)]
+
+
+def fingerprints(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows with text columns replaced by fingerprints.
+
+    `columns` maps each text column to the name of its fingerprint.  Several texts in a
+    row, such as versions of one document, are best fingerprinted together: the terms
+    they share are sampled once.  A null text is empty, and the fingerprint of a text
+    without words is "".  Texts of any length are read whole.  All other columns stay, but
+    for those that have a fingerprint's name already.
     """
-    element = lambda i: F.lpad(
-        F.hex(F.min(sample(F.col("term"), F.col("weight"), F.col("block") * BLOCK + i)).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"
+    names = list(columns.values())
+    kept = [f for f in rows.schema.fields if f.name not in {*columns, *names}]
+    hashed = rows.select(
+        *(F.col(f"`{f.name}`") for f in kept),
+        *(term_hashes(F.col(text).cast("string")).alias(name) for text, name in columns.items()),
     )
-    blocks = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples // BLOCK - 1))).alias("block"))
-    drawn = blocks.groupBy(*keys, "block").agg(F.concat_ws("", *map(element, range(BLOCK))).alias("drawn"))
-    of = lambda block: F.max(F.when(F.col("block") == block, F.col("drawn")))
-    return drawn.groupBy(*keys).agg(F.lower(F.concat(*map(of, range(samples // BLOCK)))).alias("signature"))
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(parts):
+            lists = [part.column(name) for name in names]
+            found = [signatures([c[i].values.to_numpy() for c in lists]) for i in range(len(part))]
+            texts = [pa.array(column, pa.string()) for column in zip(*found)]
+            yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *texts], names=part.schema.names)
+
+    return hashed.mapInArrow(batches, T.StructType([*kept, *(T.StructField(name, T.StringType()) for name in names)]))
 
 
 def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
@@ -80,79 +128,3 @@ def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
     at = lambda signature, i: signature.substr(8 * i + 1, F.lit(8))
     same = F.size(F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: at(one, i) == at(other, i)))
     return F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(same / samples)
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and the text of the next document in order of id; after the last comes the first.
-
-    The ids are cut into ranges at values that occur.  The document at each cut also goes
-    to the range before it, so every range knows its last document's successor and the
-    texts are shuffled once.  Rows: `range`, `at` (place in the range), `guest` (true for
-    such a second copy), `doc_id`, `text`, `next_text`.
-    """
-    docs = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
-    n = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row = docs.agg(F.min("id").alias("least"), F.percentile_approx("id", [i / n for i in range(1, n)], 100 * n).alias("cuts")).first()
-    cuts = sorted({row.least, *(row.cuts or [])}) if row.least is not None else [LOWEST_ID]
-    steps = [1 << i for i in reversed(range((len(cuts) - 1).bit_length()))]
-    known = F.lit(cuts)
-    place = F.aggregate(
-        F.array(*map(F.lit, steps)).cast("array<int>"),
-        F.lit(0),
-        lambda low, step: F.when(F.coalesce(F.get(known, low + step) <= F.col("id"), F.lit(False)), low + step).otherwise(low),
-    )
-    home = docs.withColumn("home", place)
-    before = F.when(F.get(known, F.col("home")) == F.col("id"), F.pmod(F.col("home") - 1, F.lit(len(cuts))))
-    both = F.array_compact(
-        F.array(
-            F.struct(F.col("home").alias("range"), F.lit(False).alias("guest")),
-            F.when(before.isNotNull(), F.struct(before.alias("range"), F.lit(True).alias("guest"))),
-        )
-    )
-    rows = home.withColumn("to", F.explode(both)).select("to.range", "to.guest", "doc_id", "id", "text")
-    order = Window.partitionBy("range").orderBy("guest", "id", F.xxhash64("text"))
-    return rows.repartition("range").select(
-        "range", F.row_number().over(order).alias("at"), "guest", "doc_id", "text", F.lead("text").over(order).alias("next_text")
-    )
-
-
-def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, with likenesses.
-
-    The edited copy replaces the second half of the text by the start of the next
-    document.  Returns `doc_id`, `n_chars`, `edited_sha256`, `fingerprint`,
-    `edited_fingerprint`, `near_edited` and `near_next`.  A null text is empty; a null id
-    comes before all others; repeated ids follow each other.
-    """
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("next_text").substr(F.lit(1), half))
-    texts = with_next(docs).withColumn("edited", F.coalesce(edited, F.lit("")))
-    document = ["range", "at", "guest", "doc_id", "n_chars", "edited_sha256"]
-    versions = texts.select(
-        "*",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.posexplode(F.array("text", "edited")).alias("version", "content"),
-    )
-    terms = versions.select(*document, "version", weighted_terms(F.col("content")).alias("terms"))
-    terms = terms.select(*document, "version", F.explode_outer("terms").alias("t")).select(*document, "version", "t.*")
-    of = lambda version: F.max(F.when(F.col("version") == version, F.col("signature")))
-    pairs = signatures(terms, [*document, "version"]).groupBy(*document).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
-    following = F.lead("fingerprint").over(Window.partitionBy("range").orderBy("at"))
-    return (
-        pairs.withColumn("next", following)
-        .filter("not guest")
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            "fingerprint",
-            "edited_fingerprint",
-            likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-            likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
-        )
-    )

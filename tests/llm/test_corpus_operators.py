@@ -93,25 +93,33 @@ def test_language_scores_equal_counting(spark, order):
         assert r.log_score == (pytest.approx(expected) if w else None)
 
 
+def bag(text):
+    words = text.lower().split()
+    return Counter(zip(words, words[1:])) if len(words) > 1 else Counter(words)
+
+
 def test_fingerprints_estimate_the_weighted_jaccard_similarity(spark):
     draw = random.Random(7)
-    rows = [(i * 3, " ".join(draw.choices([f"w{k}" for k in range(12)], k=draw.randint(2, 150))), None) for i in range(150)]
-    rows += [(1000, None, None), (1001, "", None), (1002, "one", None)]
-    got = {r.doc_id: r for r in weighted_sampling.fingerprint_with_edits(documents(spark, rows)).collect()}
-
-    def bag(text):
-        words = text.split()
-        return Counter(zip(words, words[1:])) if len(words) > 1 else Counter(words)
-
-    errors = []
-    for (i, text, _), (_, following, _) in zip(rows[:150], rows[1:150]):
-        half = len(text) // 2
-        one, other = bag(text), bag(text[: len(text) - half] + following[:half])
-        errors.append(got[i].near_edited - sum((one & other).values()) / sum((one | other).values()))
-    assert abs(sum(errors) / len(errors)) < 0.04
+    text = lambda i: " ".join(draw.choices([f"w{i}_{k}" for k in range(12)], k=draw.randint(2, 1500)))
+    rows = [(one, " ".join(one.split()[: draw.randint(1, 1500)]) + " " + text(i)) for i, one in enumerate(map(text, range(300)))]
+    df = spark.createDataFrame([(i, *r, "old") for i, r in enumerate(rows)], "id long, one string, other string, a string")
+    marked = weighted_sampling.fingerprints(df, {"one": "a", "other": "b"})
+    got = {r.id: r.near for r in marked.select("id", weighted_sampling.likeness(marked.a, marked.b).alias("near")).collect()}
+    likeness = lambda one, other: sum((one & other).values()) / sum((one | other).values())
+    errors = [got[i] - likeness(bag(one), bag(other)) for i, (one, other) in enumerate(rows)]
+    assert len(got) == len(rows) and abs(sum(errors) / len(errors)) < 0.015
     assert max(map(abs, errors)) < 0.16
-    assert got[1000].fingerprint == got[1001].fingerprint == "" and got[1000].near_next == 1.0 and got[1001].near_next == 0.0
-    assert len(got) == len(rows) and weighted_sampling.fingerprint_with_edits(documents(spark, rows).limit(0)).count() == 0
+
+
+def test_fingerprints_depend_on_the_text_alone(spark):
+    long = " ".join(str(i % 70_001) for i in range(200_000))
+    texts = [None, "", " \n", "one", "One", "a b a b", long, long]
+    df = spark.createDataFrame([(t, t or "x y", i) for i, t in enumerate(texts)], "text string, other string, n int")
+    alone = {r.n: r.f for r in weighted_sampling.fingerprints(df, {"text": "f"}).collect()}
+    together = {r.n: r.f for r in weighted_sampling.fingerprints(df.repartition(3), {"other": "g", "text": "f"}).collect()}
+    assert alone == together and alone[0] == alone[1] == alone[2] == ""
+    assert alone[3] == alone[4] != alone[5] and alone[6] == alone[7] and len(alone[6]) == 8 * weighted_sampling.SAMPLES
+    assert weighted_sampling.fingerprints(df.limit(0), {"text": "f"}).count() == 0
 
 
 def test_every_speaker_gets_a_view(spark):
