@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from issuesift.llm import chat_views, components, lm_scoring, mixing, simhash, weighted_sampling
 
@@ -114,6 +115,16 @@ def test_fingerprints_estimate_the_weighted_jaccard_similarity(spark):
     assert len(got) == len(rows) and weighted_sampling.fingerprint_with_edits(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_a_fingerprint_counts_every_occurrence_of_a_pair(spark):
+    texts = ["a b " * 40, "a b " * 80, "b a " * 40, "one", "", None, "A  b\n" * 40]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    drawn = [r.s for r in rows.select("i", weighted_sampling.signature(F.col("text")).alias("s")).orderBy("i").collect()]
+    assert [len(s) for s in drawn] == [8 * weighted_sampling.SAMPLES] * 4 + [0, 0, 8 * weighted_sampling.SAMPLES]
+    same = lambda one, other: sum(one[i : i + 8] == other[i : i + 8] for i in range(0, len(one), 8)) / weighted_sampling.SAMPLES
+    assert drawn[0] == drawn[6] and abs(same(drawn[0], drawn[1]) - 79 / 159) < 0.13
+    assert same(drawn[0], drawn[2]) > 0.9 and same(drawn[0], drawn[3]) == 0
+
+
 def test_every_speaker_gets_a_view(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "é?"), (2, 0, "system", "alone"), (None, None, None, "x")]
