@@ -106,6 +106,16 @@ def test_compaction_keeps_values(spark, scratch_dir):
     assert "café" in text and objs[1]["id"] == "13" and len(objs) == 2
 
 
+def test_compaction_sizes_its_files_by_their_bytes(spark, scratch_dir):
+    # Made-up lines of about 1,000 characters.
+    rows = [(HOUR, i, json.dumps({"id": str(i), "text": "x" * 980})) for i in range(400)]
+    out = os.path.join(scratch_dir, "sized")
+    jobs.compact_lines(spark.createDataFrame(rows, LINES), out, file_bytes=100_000)
+    sizes = [os.path.getsize(os.path.join(out, f)) for f in os.listdir(out) if f.startswith("part-")]
+    assert len(sizes) == 4 or len(sizes) == 5
+    assert max(sizes) < 200_000 and spark.read.text(out).count() == 400
+
+
 def test_read_gzip_archive_files(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landed")
     os.makedirs(folder)
