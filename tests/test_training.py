@@ -137,6 +137,11 @@ def test_vocabulary_has_no_test_only_term(spark, sf01):
     assert test_terms - train_terms and not (vocab & (test_terms - train_terms))
 
 
+def test_svm_partitions_do_not_grow_with_the_rows_beyond_the_cores():
+    assert svm.fit_partitions(1_000_000, 3, 12) == svm.fit_partitions(100_000_000, 3, 12) == 4
+    assert svm.fit_partitions(40_000, 3, 12) == 1 and svm.fit_partitions(0, 0, 12) == 1
+
+
 def test_svm_fits_converge_and_no_term_is_dropped(spark):
     # Made-up documents; every class has a word of its own and one word occurs once.
     rows = [(c, [f"word{c}", "shared", f"n{i % 7}"]) for i in range(60) for c in range(3)] + [(0, ["once", "word0"])]
