@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +152,26 @@ def test_svm_fits_converge_and_no_term_is_dropped(spark):
     model = svm.fit_linear_svm(docs, ft.count_vectorizer(terms))
     assert len(model.pairs) == 3
     assert all(m.summary().totalIterations < 10_000 for m in model.pairs.values())
+
+
+def test_svm_comes_near_the_best_objective_in_few_rounds(spark):
+    # Made-up documents: random words, with a class that a few of them decide.
+    random = np.random.default_rng(3)
+    words = random.integers(0, 100, (300, 6))
+    rows = [(int(w.min() % 2), [f"w{k}" for k in w]) for w in words]
+    docs = spark.createDataFrame(rows, "label_code int, tokens array<string>").repartition(6)
+    terms = ft.vocabulary_terms(docs)
+    vectors = ft.count_vectorizer(terms).transform(docs)
+    signed = vectors.select(F.when(F.col("label_code") == 0, 1.0).otherwise(-1.0).alias("sign"), "features")
+    one, many = (svm._fit_pair(signed, parts, len(rows), len(terms), 1.0, 100, 0.01) for parts in (1, 4))
+    place = {t: k for k, t in enumerate(terms)}
+    counts = np.zeros((len(rows), len(terms)))
+    for k, (_, tokens) in enumerate(rows):
+        np.add.at(counts[k], [place[t] for t in tokens], 1)
+    signs = np.array([1.0 if code == 0 else -1.0 for code, _ in rows])
+    for found in (one, many):
+        margins = signs * (counts @ found.weights + found.intercept)
+        objective = (found.weights @ found.weights / 2 + np.maximum(0, 1 - margins).sum()) / len(rows)
+        assert objective == pytest.approx(found.fit.objective, abs=1e-6)
+        assert found.fit.gap <= 0.01 and found.fit.totalIterations < 100
+    assert one.fit.objective == pytest.approx(many.fit.objective, abs=0.01)
