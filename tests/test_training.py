@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,3 +176,27 @@ def test_svm_comes_near_the_best_objective_in_few_rounds(spark):
         assert objective == pytest.approx(found.fit.objective, abs=1e-6)
         assert found.fit.gap <= 0.01 and found.fit.totalIterations < 100
     assert one.fit.objective == pytest.approx(many.fit.objective, abs=0.01)
+
+
+def test_svm_needs_few_passes_over_long_texts_of_like_words():
+    # Made-up counts: a few words fill all texts, and rare ones decide a noisy class.
+    random = np.random.default_rng(11)
+    counts = random.poisson(np.r_[np.full(5, 20.0), np.full(195, 0.3)], (2000, 200))
+    signs = np.where(counts[:, 5:30].sum(axis=1) + random.normal(0, 1, 2000) > 7.5, 1.0, -1.0)
+    rows, terms = np.nonzero(counts)
+    ends = np.searchsorted(rows, np.arange(2001))
+    features = pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(part)) for part in (terms.astype(np.int32), counts[rows, terms].astype(float))],
+        ["indices", "values"],
+    )
+    texts, passes = svm.Texts(features), []
+    texts.terms += np.repeat(np.where(signs < 0, 200, 0), np.diff(ends)).astype(np.int32)
+
+    def total(measure):
+        passes.append(measure)
+        return measure(svm.Block(texts, signs))
+
+    found = svm._minimise(total, 2000, 200, 1.0, 1000, 0.005)
+    objective = found.weights @ found.weights / 2 + np.maximum(0, 1 - signs * (counts @ found.weights + found.intercept)).sum()
+    assert found.fit.gap <= 0.005 and len(passes) < 400
+    assert objective / 2000 == pytest.approx(found.fit.objective, abs=1e-6)
