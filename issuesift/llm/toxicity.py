Count each labelled document once and hash words in bulk in op10_toxicity

Symptom: op10_toxicity spent most of its CPU time in Python: 594 Python, 62 JVM and 5 GC seconds per GB on 0.51 GB of input.
Evidence: Scoring took 233 task seconds and counting telling words 139; toxic documents were counted twice, and common words stayed candidates until the very last count. Each word's beginnings were hashed by separate calls.
Fix: The first count now takes in some clean documents, which rules out common words early; the other documents are then counted once, for the few words left. Beginnings of words are hashed in bulk, and ASCII texts are split by a simpler pattern. Models and scores stay the same.
Effect: at 0.6 GB of input CPU 771 -> 607 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 49 -> 44 MB; at 6 GB of input CPU 5725 -> 4119 s, shuffle 0.58 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 36.35 -> 36.35 GB, longest task 73 -> 62 s, peak JVM execution memory of a task 107 -> 101 MB; with hot keys, at 0.6 GB of input CPU 348 -> 448 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 41 -> 39 MB.

@@ -15,7 +15,7 @@ Words and their beginnings are handled as 64-bit hashes, in tables, tasks and mo
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +30,8 @@ from issuesift.llm.expressions import small_batches, stored
 from issuesift.llm.filters import bit_filter, may_hold
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Finds the same words in lower-case ASCII text, in less time.
+ASCII_WORD = re.compile(r"[a-z]+")
 PREFIXES = (4, 5, 6, 7, 8)
 #: Words per chain, and how many of them on either side also belong to the next chain.  Words that far
 #: away do not change a word's probability.
@@ -44,7 +46,8 @@ MOST_SENT = 2_000_000
 
 
 def split(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    lower = (text or "").lower()
+    return (ASCII_WORD if lower.isascii() else WORD).findall(lower)
 
 
 def code(feature: str) -> int:
@@ -60,18 +63,21 @@ def word_features(word: str) -> list[int]:
     return [code("=" + word), *(code(word[:n]) for n in PREFIXES if len(word) >= n)]
 
 
+def all_features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The `word_features` of many words, all of one kind before the next, and which word each is from."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    owner = np.concatenate([np.arange(len(words)), *(np.flatnonzero(sizes >= n) for n in PREFIXES)])
+    kinds = [("=" + w for w in words), *([w[:n] for w in words if len(w) >= n] for n in PREFIXES)]
+    hashes = np.fromiter((xxhash.xxh64_intdigest(f, 42) for kind in kinds for f in kind), np.uint64, len(owner))
+    return (hashes - np.uint64(2**63)).view(np.int64), owner
+
+
 def holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which values occur in an array in ascending order."""
     at = np.searchsorted(ordered, values)
     return (at < len(ordered)) & (ordered[np.minimum(at, len(ordered) - 1)] == values) if len(ordered) else np.zeros(len(values), bool)
 
 
-def flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of features one after the other, and which list each is from."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((f for x in lists for f in x), np.int64, int(sizes.sum())), np.repeat(np.arange(len(lists)), sizes)
-
-
 def chains(codes: np.ndarray, lengths: np.ndarray, margin: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts of the given lengths as rows of CHAIN places: the codes, which places are filled, and which count.
 
@@ -130,7 +136,7 @@ class ToxicityModel:
 
     def emissions(self, words: Sequence[str]) -> np.ndarray:
         """The score of the toxic state for each word."""
-        features, owner = flat([word_features(w) for w in words])
+        features, owner = all_features(words)
         found = holds(self.features, features)
         scores = np.bincount(owner[found], self.weights[np.searchsorted(self.features, features[found])], len(words))
         telling = np.bincount(owner, holds(self.telling, features), len(words)) > 0
@@ -171,51 +177,60 @@ def select_telling(features: np.ndarray, n: np.ndarray, k: np.ndarray, documents
 
 
 def document_counts(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """`feature` and `n`, in how many rows of `text` it occurs; with `wanted`, only features that this filter lets through."""
+    """`feature`, in how many rows of `text` it occurs (`n`) and how many of these are `bad` (`k`).
+
+    With `wanted`, only features that this filter lets through are counted.
+    """
     sent = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
-        counts: Counter = Counter()
+        known: dict[str, Sequence[int]] = {}
+        clean, toxic = Counter(), Counter()
         for part in small_batches(parts):
             texts = [set(split(t)) for t in part.column("text").to_pylist()]
             if len(known) > REMEMBERED:
                 known.clear()
             new = list(set().union(*texts).difference(known))
-            features = [word_features(w) for w in new]
+            codes, owner = all_features(new)
             if sent is not None:
-                codes, owner = flat(features)
-                features = [[] for _ in new]
                 passing = may_hold(sent.value, codes)
-                for i, f in zip(owner[passing].tolist(), codes[passing].tolist()):
-                    features[i].append(f)
-            known.update(zip(new, features))
-            for words in texts:
-                counts.update({f for w in words for f in known[w]})
-            if len(counts) > REMEMBERED:
-                yield record(counts)
-                counts = Counter()
-        yield record(counts)
-
-    def record(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (counts, counts.values())], ["feature", "n"])
-
-    return texts.select("text").mapInArrow(batches, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+                codes, owner = codes[passing], owner[passing]
+            kept = defaultdict(list)
+            for i, f in zip(owner.tolist(), codes.tolist()):
+                kept[new[i]].append(f)
+            known.update(dict.fromkeys(new, ()) | kept)
+            for words, bad in zip(texts, part.column("bad").to_pylist()):
+                (toxic if bad else clean).update({f for w in words for f in known[w]})
+            if len(clean) + len(toxic) > REMEMBERED:
+                yield from records(clean, toxic)
+                clean, toxic = Counter(), Counter()
+        yield from records(clean, toxic)
+
+    def records(clean: Counter, toxic: Counter) -> Iterator[pa.RecordBatch]:
+        for counts, k in ((clean, [0] * len(clean)), (toxic, toxic.values())):
+            yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (counts, counts.values(), k)], ["feature", "n", "k"])
+
+    counted = texts.select("text", "bad").mapInArrow(batches, "feature long, n long, k long")
+    return counted.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
 
 
 def telling_features(labelled: DataFrame) -> np.ndarray:
-    """The telling features of all labelled documents (`text`, `bad`).
+    """The telling features of all labelled documents (`text`, `bad`, and `lot`, a number from 0 to 1 by which clean ones are drawn).
 
-    Features are counted in the toxic documents first.  Only those frequent enough there
-    are then counted in all documents, so that few counts are shuffled.
+    Features are counted first in the toxic documents and about half as many clean ones.
+    That rules out nearly all of them, as the other documents are clean and can only
+    lower a feature's share of toxic ones; those that remain are then counted there.
     """
     total = labelled.agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("k")).first()
     if not 0 < total.k < total.n:
         return np.zeros(0, np.int64)
     least = EVIDENCE / -np.log(total.k / total.n)
-    in_toxic = stored(document_counts(labelled.filter("bad")).filter(F.col("n") >= float(least) - 1).withColumnRenamed("n", "k"))
-    everywhere = document_counts(labelled, bit_filter(in_toxic.select("feature")))
-    found = everywhere.join(in_toxic, "feature").filter(F.col("k") >= 0.9 * F.col("n")).toArrow()
+    early = F.col("bad") | (F.col("lot") < total.k / (total.n - total.k) / 2)
+    often = F.col("k") >= 0.9 * F.col("n")
+    likely = stored(document_counts(labelled.filter(early)).filter(often & (F.col("k") >= float(least) - 1)))
+    others = document_counts(labelled.filter(~early), bit_filter(likely.select("feature"))).select("feature", F.col("n").alias("more"))
+    everywhere = likely.join(others, "feature", "left").select("feature", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"), "k")
+    found = everywhere.filter(often).toArrow()
     return select_telling(*(found.column(c).to_numpy() for c in ("feature", "n", "k")), total.n, total.k)
 
 
@@ -323,10 +338,11 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most
     if usable is not None:
         marked, rows = marked.filter(usable), rows.filter(usable)
     number = marked.count()
-    drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(most_documents / max(number, 1), 1.0))
+    lot = lambda name: F.pmod(F.xxhash64(F.lit(name), "doc_id"), F.lit(1_000_000))
+    drawn = lot("toxicity") < int(1_000_000 * min(most_documents / max(number, 1), 1.0))
     sent = lambda part, few: F.broadcast(part) if few else part
-    named = marked.select(F.col("doc_id").alias("marked_id"), (F.col("toxic") != 0).alias("bad"), drawn.alias("drawn"))
-    labelled = lambda part, few: rows.join(sent(part, few), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "bad")
+    named = marked.select(F.col("doc_id").alias("marked_id"), (F.col("toxic") != 0).alias("bad"), drawn.alias("drawn"), (lot("telling") / 1_000_000).alias("lot"))
+    labelled = lambda part, few: rows.join(sent(part, few), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "bad", "lot")
     telling = telling_features(labelled(named, number <= MOST_SENT))
     documents, vocabulary = coded(labelled(named.filter("drawn"), True))
     found, words = documents.orderBy("doc_id").toArrow().combine_chunks(), vocabulary.orderBy("code").toArrow().combine_chunks()
