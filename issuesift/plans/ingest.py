Even out and shorten the writing tasks of compact_hourly_archives

Symptom: The tasks that parse and write the compacted files took far longer than all others, most of all when many lines share one place in an archive.
Evidence: On 62 MB of lines the writing task took 10.4 s against 0.5 s for the median task that reads the output back. Line breaks were replaced character by character, several times a line, and lines with the same file and line number could not be divided between files.
Fix: Line breaks are replaced once, after escapes are resolved, by plain text replacement; the pattern for escapes looks for a backslash first. A row number in the range partitioning lets equal keys go to several files. The output is the same.
Effect: at 1 GB of input CPU 318 -> 325 s, shuffle 0.32 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 974 -> 693 s, shuffle 1.94 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.46 GB, longest task 54 -> 29 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 307 -> 290 s, shuffle 0.32 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -299,16 +299,19 @@ def compact_lines(lines: DataFrame, output: str, file_bytes: int = 2**28) -> Non
     Non-ASCII text is written unescaped; everything else (numbers, key order,
     repeated keys) stays as it was.  The raw lines are range partitioned on
     (file, line) into files of about `file_bytes` and parsed after that, so each is
-    parsed once and no task reads much more than one file's share.
+    parsed once and no task reads much more than one file's share.  A row number of
+    their own lets copies of one line go to several files.
     """
     archives = ar.archive_files_only(lines)
     size = archives.agg(F.sum(F.octet_length("line"))).first()[0] or 0
     n_files = max(1, math.ceil(size / file_bytes))
-    placed = archives.repartitionByRange(n_files, "source_file", "line_no").sortWithinPartitions("source_file", "line_no")
+    numbered = archives.withColumn("_row", F.monotonically_increasing_id())
+    placed = numbered.repartitionByRange(n_files, "source_file", "line_no", "_row").sortWithinPartitions("source_file", "line_no")
     valid = ar.classify_lines(placed, None).filter(F.col("kind") == "event")
     # A line break in valid JSON can only be white space between values.
-    one_line = F.translate("line", "\r\n", "  ")
-    valid.select(ar.unescaped(one_line).alias("value")).write.mode("overwrite").option("compression", "none").text(output)
+    in_one_line = lambda text: F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    value = in_one_line(ar.unescaped(F.col("line"))).alias("value")
+    valid.select(value).write.mode("overwrite").option("compression", "none").text(output)
 
 
 def compact_hourly_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

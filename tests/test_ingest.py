@@ -116,6 +116,24 @@ def test_compaction_sizes_its_files_by_their_bytes(spark, scratch_dir):
     assert max(sizes) < 200_000 and spark.read.text(out).count() == 400
 
 
+def test_copies_of_one_line_are_compacted_into_several_files(spark, scratch_dir):
+    # Made-up lines of about 1,000 characters, most of them with the same place in the same archive.
+    rows = [(HOUR, max(i - 300, 0), json.dumps({"id": str(i), "text": "x" * 980})) for i in range(400)]
+    out = os.path.join(scratch_dir, "copies")
+    jobs.compact_lines(spark.createDataFrame(rows, LINES), out, file_bytes=100_000)
+    sizes = [os.path.getsize(os.path.join(out, f)) for f in os.listdir(out) if f.startswith("part-")]
+    assert max(sizes) < 200_000
+    assert sorted(int(json.loads(r.value)["id"]) for r in spark.read.text(out).collect()) == list(range(400))
+
+
+def test_compaction_writes_each_event_in_one_line(spark, scratch_dir):
+    # Made-up lines with line breaks between values, beside escapes.
+    lines = ['{"a":\r\n"caf\\u00e9\\u000a",\n"n":null}', '{"a":\n1}', '{"a":"one\ntwo"}', None, "\n"]
+    out = os.path.join(scratch_dir, "breaks")
+    jobs.compact_lines(spark.createDataFrame([(HOUR, i, line) for i, line in enumerate(lines)], LINES), out)
+    assert [r.value for r in spark.read.text(out).collect()] == ['{"a":  "café\\n", "n":null}', '{"a": 1}']
+
+
 def test_read_gzip_archive_files(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landed")
     os.makedirs(folder)
